@@ -1,0 +1,12 @@
+"""Query sites: places (junctions, schools, …) where density is asked for."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def site_locations(sites: DataFrame) -> DataFrame:
+    """Sites as locations (loc_id, latitude, longitude); all rows kept."""
+    return sites.select(F.col("site_id").alias("loc_id"), "site_name",
+                        "latitude", "longitude")
