@@ -225,9 +225,9 @@ def _pair_density(h: float):
 
     def run(batches):
         for pdf in batches:
-            out_id, out_s = [], []
-            for ids, qa, qb, pa, pb, pw in zip(pdf["ids"], pdf["qlat"], pdf["qlon"],
-                                               pdf["plat"], pdf["plon"], pdf["pw"]):
+            out_a, out_b, out_s = [], [], []
+            for qa, qb, pa, pb, pw in zip(pdf["qlat"], pdf["qlon"], pdf["plat"], pdf["plon"],
+                                          pdf["pw"]):
                 qa = np.asarray(qa, dtype=np.float64)
                 qb = np.asarray(qb, dtype=np.float64)
                 pa = np.asarray(pa, dtype=np.float64)
@@ -238,25 +238,32 @@ def _pair_density(h: float):
                     da = qa[k:k + 256, None] - pa[None, :]
                     db = qb[k:k + 256, None] - pb[None, :]
                     s[k:k + 256] = np.exp(-(da * da + db * db) * inv) @ pw
-                out_id.append(np.asarray(ids, dtype=np.int64))
+                out_a.append(qa)
+                out_b.append(qb)
                 out_s.append(s)
-            if out_id:
-                yield pd.DataFrame({"loc_id": np.concatenate(out_id), "s": np.concatenate(out_s)})
+            if out_a:
+                yield pd.DataFrame({"latitude": np.concatenate(out_a),
+                                    "longitude": np.concatenate(out_b),
+                                    "s": np.concatenate(out_s)})
 
     return run
 
 
 def kernel_sums_at(locations: DataFrame, points: DataFrame, h: float,
                    radius: float, chunk: int = 2048) -> DataFrame:
-    """Σ exp(−d²/2h²) over points within ``radius`` of each location.
-
-    ``locations``: loc_id BIGINT, latitude, longitude (non-null).
-    ``points``: latitude, longitude – pre-aggregated here to distinct
-    positions with a weight, so coincident lines cost one evaluation.
-    Returns (loc_id, s) for locations with at least one point in range.
+    """Σ exp(−d²/2h²) over points within ``radius``, at each distinct
+    (latitude, longitude) of ``locations``.
+
+    Both sides collapse to distinct positions first (the points with a
+    weight), so coincident lines cost one evaluation.  Positions are cut into
+    cells of side radius/2 and each cell into chunks of about ``chunk``
+    positions; a location chunk meets the point chunks of the 5 × 5
+    surrounding cells, and each pair is one dense NumPy block.  Returns
+    (latitude, longitude, s) for locations with a point in range.
     """
     side = radius / 2.0
-    src = (points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    src = points.groupBy("latitude", "longitude").agg(
+        F.count(F.lit(1)).cast("double").alias("w"))
     src = _chunked(_cells(src, side), ["latitude", "longitude"], chunk, 7)
     sblocks = (src.groupBy("cx", "cy", "chunk")
                .agg(F.collect_list("latitude").alias("plat"),
@@ -267,36 +274,39 @@ def kernel_sums_at(locations: DataFrame, points: DataFrame, h: float,
     sblocks = (sblocks.select("*", F.explode(offs).alias("o"))
                .select((F.col("cx") + F.col("o.dx")).alias("cx"),
                        (F.col("cy") + F.col("o.dy")).alias("cy"), "plat", "plon", "pw"))
-    loc = _chunked(_cells(locations.select("loc_id", "latitude", "longitude"), side),
-                   ["loc_id"], chunk, 11)
+    loc = locations.select("latitude", "longitude").distinct()
+    loc = _chunked(_cells(loc, side), ["latitude", "longitude"], chunk, 11)
     lblocks = (loc.groupBy("cx", "cy", "chunk")
-               .agg(F.collect_list("loc_id").alias("ids"),
-                    F.collect_list("latitude").alias("qlat"),
+               .agg(F.collect_list("latitude").alias("qlat"),
                     F.collect_list("longitude").alias("qlon")))
-    pairs = lblocks.join(sblocks, ["cx", "cy"]).select("ids", "qlat", "qlon", "plat", "plon", "pw")
-    sums = pairs.mapInPandas(_pair_density(h), "loc_id long, s double")
-    return sums.groupBy("loc_id").agg(F.sum("s").alias("s"))
+    pairs = lblocks.join(sblocks, ["cx", "cy"]).select("qlat", "qlon", "plat", "plon", "pw")
+    sums = pairs.mapInPandas(_pair_density(h), "latitude double, longitude double, s double")
+    return sums.groupBy("latitude", "longitude").agg(F.sum("s").alias("s"))
 
 
 def density_at(locations: DataFrame, points: DataFrame, h: float = 0.008,
-               abs_tol: float = 1e-12, n_points: int | None = None) -> DataFrame:
+               tol: float = 1e-12, n_points: int | None = None) -> DataFrame:
     """Kernel density of ``points`` at every row of ``locations``.
 
-    ``locations`` has loc_id and latitude/longitude; rows with a NULL
-    coordinate get NULL density.  Tails are cut where all dropped kernels
-    together change a density by less than ``abs_tol`` relative to the
-    density of a single point (so well below any tolerance on dense places).
+    ``locations`` keeps all its columns and gains ``density``; rows with a
+    NULL coordinate get NULL.  Kernels farther than the cutoff radius are
+    dropped; the radius is chosen so that all dropped kernels together weigh
+    less than ``tol`` times one kernel's peak – relative error below ``tol``
+    at any crash position (which carries its own kernel), absolute error
+    below tol/(N·2πh²) anywhere.
     """
     if n_points is None:
         n_points = points.count()
-    radius = cutoff_radius(h, n_points, abs_tol)
-    valid = locations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                             & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    sums = kernel_sums_at(valid, points, h, radius)
-    norm = float(n_points) * TWO_PI * h * h
+    radius = cutoff_radius(h, n_points, tol)
+    ok = (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+          & ~F.isnan("latitude") & ~F.isnan("longitude")
+          & (F.abs(F.col("latitude")) < F.lit(float("inf")))
+          & (F.abs(F.col("longitude")) < F.lit(float("inf"))))
+    sums = kernel_sums_at(locations.filter(ok), points, h, radius)
+    norm = float(max(n_points, 1)) * TWO_PI * h * h
     dens = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
                   F.coalesce(F.col("s"), F.lit(0.0)) / F.lit(norm))
-    return (locations.join(sums, "loc_id", "left")
+    return (locations.join(sums, ["latitude", "longitude"], "left")
             .withColumn("density", dens).drop("s"))
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from blackspot.functions.styles import (marker_color, severity_weight,
                                         silhouette_badge, silhouette_interpretation,
                                         vector_color)
-from blackspot.operators import kde, summary, zones
+from blackspot.operators import dbscan as dbscan_mod
+from blackspot.operators import features, kde, metrics, ordering, summary, zones
+from blackspot.operators import hotspots as hot
 from blackspot.operators.sample import sample_exact
 from blackspot.params import DEFAULT
 from blackspot.sources import files as files_mod
@@ -288,3 +290,180 @@ def silhouette_label_of(values: DataFrame) -> DataFrame:
     v = F.col("value")
     return values.select("value", silhouette_interpretation(v).alias("interpretation"),
                          silhouette_badge(v).alias("badge"))
+
+
+# ------------------------------------------------------------ clustering
+
+def _box_cols(spark, data_dir):
+    return box(spark, data_dir).select("file_id", "line_no", "crash_id", "latitude", "longitude",
+                                       "year", "severity")
+
+
+def labelled(spark, data_dir, by=None):
+    pts = _box_cols(spark, data_dir)
+    labels = dbscan_mod.dbscan(pts, P.eps, P.min_samples, by)
+    return dbscan_mod.label_points(pts, labels, by)
+
+
+def eps_neighbor_counts(spark, data_dir):
+    return (dbscan_mod.neighbor_counts(_box_cols(spark, data_dir), P.eps, P.min_samples)
+            .select("file_id", "line_no", "neighbors", "is_core"))
+
+
+def dbscan_labels(spark, data_dir):
+    return labelled(spark, data_dir).select("file_id", "line_no", "latitude", "longitude", "cluster")
+
+
+def cluster_summary(spark, data_dir):
+    return hot.cluster_summary(labelled(spark, data_dir))
+
+
+def hotspots(spark, data_dir):
+    return hot.hotspots(labelled(spark, data_dir), P.min_samples, P)
+
+
+def cluster_centroids(spark, data_dir):
+    return hot.cluster_centroids(labelled(spark, data_dir))
+
+
+def assign_to_centroids(spark, data_dir):
+    pts = _box_cols(spark, data_dir)
+    return (hot.assign_to_centroids(pts, cluster_centroids(spark, data_dir), 2.0 * P.eps)
+            .select("file_id", "line_no", "cluster"))
+
+
+def dbscan_sampled(spark, data_dir, n=30000, seed=42):
+    return (hot.dbscan_sampled(_box_cols(spark, data_dir), n, seed, P.eps, P.min_samples)
+            .select("file_id", "line_no", "latitude", "longitude", "cluster"))
+
+
+def top_hotspots(spark, data_dir, k=5):
+    return summary.top_hotspots(hotspots(spark, data_dir), k)
+
+
+def hotspot_summary(spark, data_dir):
+    return summary.hotspot_summary(hotspots(spark, data_dir))
+
+
+def hotspots_by_year(spark, data_dir):
+    pts = _box_cols(spark, data_dir).filter(F.col("year").isNotNull())
+    labels = dbscan_mod.dbscan(pts, P.eps, P.min_samples, ["year"])
+    lab = dbscan_mod.label_points(pts, labels, ["year"])
+    return (hot.hotspots(lab, P.min_samples, P, by=["year"])
+            .select("year", "cluster_id", "latitude", "longitude", "crash_count", "severity_score"))
+
+
+# ---------------------------------------------------------------- metrics
+
+def silhouette(spark, data_dir):
+    return metrics.silhouette(labelled(spark, data_dir), metrics.STANDARD)
+
+
+def silhouette_formula(spark, data_dir):
+    return metrics.silhouette(labelled(spark, data_dir), metrics.FORMULA)
+
+
+def silhouette_points(spark, data_dir):
+    return metrics.silhouette_points(labelled(spark, data_dir), metrics.FORMULA)
+
+
+def silhouette_label(spark, data_dir):
+    return silhouette_label_of(silhouette(spark, data_dir))
+
+
+def point_density(spark, data_dir):
+    pts = _box_cols(spark, data_dir).select("file_id", "line_no", "latitude", "longitude")
+    d = kde.density_at(pts, pts, P.bandwidth)
+    return ordering.rank_fraction(d, "density").select("file_id", "line_no", "density", "pct_rank")
+
+
+def hit_rate_exact(spark, data_dir, top_percentile=20.0):
+    pts = _box_cols(spark, data_dir).select("file_id", "line_no", "latitude", "longitude")
+    d = kde.density_at(pts, pts, P.bandwidth)
+    return metrics.hit_rate_exact(d, kde_surface(spark, data_dir), top_percentile)
+
+
+def hit_rate_grid(spark, data_dir, top_percentile=20.0):
+    pts = _box_cols(spark, data_dir)
+    frame = kde.grid_frame(pts, P.grid_n, P.grid_padding)
+    n_hot = hotspots(spark, data_dir).agg(F.count(F.lit(1)).alias("n_hotspots"))
+    return metrics.hit_rate_grid(pts, kde_surface(spark, data_dir), frame, P.grid_n,
+                                 top_percentile, n_hot)
+
+
+def performance_metrics(spark, data_dir, with_hit_rate=True):
+    lab = labelled(spark, data_dir).cache()
+    try:
+        cs = hot.cluster_summary(lab).collect()[0]
+        sil = metrics.silhouette(lab, metrics.STANDARD).collect()[0]["value"]
+        hr = hit_rate_grid(spark, data_dir).collect()[0]["hit_rate"] if with_hit_rate else -1.0
+    finally:
+        lab.unpersist()
+    return spark.createDataFrame(
+        [(float(hr), float(sil), int(cs["n_clusters"]), cs["n_noise"] / cs["n_points"],
+          int(cs["n_points"]))],
+        "hit_rate double, silhouette double, n_clusters long, noise_ratio double, "
+        "total_crashes long")
+
+
+def report_row(spark, data_dir):
+    pts = box(spark, data_dir)
+    base = pts.agg(F.count(F.lit(1)).alias("total_records"), F.min("year").alias("year_min"),
+                   F.max("year").alias("year_max")).collect()[0]
+    hr = hit_rate_exact(spark, data_dir).collect()[0]
+    sil = silhouette(spark, data_dir).collect()[0]
+    badge = spark.createDataFrame([(float(sil["value"]),)], "value double").select(
+        silhouette_badge(F.col("value")).alias("badge")).collect()[0]["badge"]
+    return spark.createDataFrame(
+        [(base["total_records"], base["year_min"], base["year_max"], hr["hit_rate_pct"],
+          hr["hits"], hr["threshold"], float(sil["value"]), sil["n_clusters"], sil["n_points"],
+          badge)],
+        "total_records long, year_min int, year_max int, hit_rate_pct double, hits long, "
+        "threshold double, silhouette double, n_clusters long, n_clustered long, badge string")
+
+
+# --------------------------------------------------------------- features
+
+def point_features(spark, data_dir):
+    return features.point_features(_box_cols(spark, data_dir))
+
+
+def hotspot_features(spark, data_dir):
+    return features.hotspot_features(hotspots(spark, data_dir))
+
+
+def zone_features(spark, data_dir):
+    return features.zone_features(zone_grid(spark, data_dir))
+
+
+def summary_report(spark, data_dir):
+    """Totals, yearly counts, severity shares, extent and top hotspots as
+    (section, metric, value) rows."""
+    pts = box(spark, data_dir)
+    hs = hotspots(spark, data_dir).cache()
+    d = "double"
+    parts = [
+        pts.agg(F.lit("total").alias("section"), F.lit("box_points").alias("metric"),
+                F.count(F.lit(1)).cast(d).alias("value")),
+        summary.counts_by_year(pts).select(F.lit("year").alias("section"),
+                                           F.col("year").cast("string").alias("metric"),
+                                           F.col("crashes").cast(d).alias("value")),
+        summary.severity_breakdown(pts).select(F.lit("severity").alias("section"),
+                                               F.col("severity").alias("metric"),
+                                               F.col("pct").cast(d).alias("value")),
+    ]
+    ext = summary.extent_summary(pts)
+    for m in ("lat_min", "lat_max", "lon_min", "lon_max"):
+        parts.append(ext.select(F.lit("extent").alias("section"), F.lit(m).alias("metric"),
+                                F.col(m).cast(d).alias("value")))
+    hsum = summary.hotspot_summary(hs)
+    for m in ("n_hotspots", "mean_crashes", "max_crashes"):
+        parts.append(hsum.select(F.lit("hotspots").alias("section"), F.lit(m).alias("metric"),
+                                 F.col(m).cast(d).alias("value")))
+    parts.append(summary.top_hotspots(hs, 5).select(
+        F.lit("top").alias("section"), F.col("rank").cast("string").alias("metric"),
+        F.col("crash_count").cast(d).alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
