@@ -98,7 +98,7 @@ def _offsets(radius: int, half: bool = False) -> Column:
 
 
 def positions(points: DataFrame, by: list[str],
-              key: tuple[str, str] = ("file_id", "line_no")) -> DataFrame:
+              key: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
     """Distinct positions per group: weight (lines) and first line key."""
     return (points.groupBy(*by, F.col("latitude").alias("x"), F.col("longitude").alias("y"))
             .agg(F.count(F.lit(1)).alias("w"),
@@ -317,7 +317,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: list[str],
 
 
 def dbscan(points: DataFrame, eps: float = 0.005, min_samples: int = 5,
-           by: list[str] | None = None) -> DataFrame:
+           by: list[str] | None = None,
+           key: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
     """Cluster label of every distinct position: (by…, x, y, w, core, cluster).
 
     ``points`` needs latitude, longitude, file_id, line_no and the ``by``
@@ -325,7 +326,7 @@ def dbscan(points: DataFrame, eps: float = 0.005, min_samples: int = 5,
     """
     by = list(by or [])
     eps2 = eps * eps
-    pos = positions(points, by)
+    pos = positions(points, by, key)
     checkpoint_dir(points.sparkSession)
     counted = core_flags(pos, eps, min_samples, by).checkpoint(eager=True)
     g = eps / math.sqrt(2.0) * (1.0 - 1e-9)

@@ -22,6 +22,9 @@ from blackspot.sources import files as files_mod
 from blackspot.sources import points as points_mod
 from blackspot.sources import reports as reports_mod
 from blackspot.sources.tables import Tables
+from blackspot.plans import jobs
+from blackspot.session import output_dir
+from blackspot.streaming import ingest
 
 P = DEFAULT
 
@@ -467,3 +470,47 @@ def summary_report(spark, data_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ jobs, streams
+
+def hotspot_analysis_run(spark, data_dir, start=2020, end=2023):
+    return jobs.hotspot_analysis(spark, data_dir, output_dir(spark, "hotspot-analysis"),
+                                 start, end, P)
+
+
+def crash_analysis_run(spark, data_dir, start=2020, end=2023):
+    return jobs.quick_analysis(spark, data_dir, output_dir(spark, "crash-analysis"),
+                               start, end, P)
+
+
+def metrics_report_run(spark, data_dir):
+    return jobs.report_metrics(spark, data_dir, output_dir(spark, "metrics-report"), P)
+
+
+def map_layers_export(spark, data_dir):
+    return jobs.export_map_layers(spark, data_dir, output_dir(spark, "map-layers"))
+
+
+def _ingested(spark, data_dir):
+    out = output_dir(spark, "stream")
+    t = Tables(spark, data_dir)
+    ingest.run_ingest(spark, data_dir, t.crash_files, out + "/tables", out + "/checkpoint", P,
+                      glob="crash_rows.parquet")
+    return out + "/tables"
+
+
+def stream_clean_points(spark, data_dir):
+    return ingest.clean_table(spark, _ingested(spark, data_dir))
+
+
+def stream_year_counts(spark, data_dir):
+    return ingest.year_counts(spark, _ingested(spark, data_dir))
+
+
+def stream_zone_counts(spark, data_dir):
+    return ingest.zone_counts(spark, _ingested(spark, data_dir))
+
+
+def stream_file_progress(spark, data_dir):
+    return ingest.file_progress(spark, _ingested(spark, data_dir))

@@ -60,3 +60,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="blackspot-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A folder for job outputs: ``spark.blackspot.output.dir``/name.
+
+    Without the setting, a local session gets a fresh private folder per
+    call; a cluster session must name a shared folder.
+    """
+    base = spark.conf.get("spark.blackspot.output.dir", None)
+    if base:
+        return base.rstrip("/") + "/" + name
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.blackspot.output.dir must name a shared folder on a cluster")
+    return tempfile.mkdtemp(prefix=f"blackspot-{name}-")

@@ -36,7 +36,11 @@ def point_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def parsed_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Every distinct point line with parsed fields and its raw coordinates."""
-    lines = point_lines(rows, files)
+    return parsed_lines_of(point_lines(rows, files))
+
+
+def parsed_lines_of(lines: DataFrame) -> DataFrame:
+    """Parse distinct lines that carry their file's header flags."""
     year = parse_year(F.col("year"))
     derived = F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))
     return lines.select(
