@@ -326,8 +326,10 @@ def dbscan(points: DataFrame, eps: float = 0.005, min_samples: int = 5,
     """
     by = list(by or [])
     eps2 = eps * eps
-    pos = positions(points, by, key)
     checkpoint_dir(points.sparkSession)
+    # Positions feed about ten scans below; materialising them once keeps the
+    # line parsing and de-duplication upstream from running again for each.
+    pos = positions(points, by, key).checkpoint(eager=True)
     counted = core_flags(pos, eps, min_samples, by).checkpoint(eager=True)
     g = eps / math.sqrt(2.0) * (1.0 - 1e-9)
     cells = (counted.withColumn("gx", _cell(F.col("x"), g))
