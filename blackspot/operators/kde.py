@@ -68,7 +68,11 @@ def kde_grid(points: DataFrame, n: int = 100, padding: float = 0.1,
         (F.col("lon0") + F.col("j_lon") * F.col("step_lon")).alias("lon"))
 
 
-def _surface_partials(n: int, h: float):
+def _surface_partials(n: int, h: float, radius: float | None = None):
+    """Per-partition grid sums as one separable product: the Gaussian is
+    exp(-dlat²)·exp(-dlon²), so the n × n partial surface of a batch is
+    A·Bᵀ with A, B of shape n × batch.  With ``radius``, kernels farther than
+    it on either axis are zero (the cutoff surface)."""
     inv = 1.0 / (2.0 * h * h)
     idx = np.arange(n, dtype=np.float64)
 
@@ -83,8 +87,13 @@ def _surface_partials(n: int, h: float):
             glon = lon0 + idx * ((lon1 - lon0) / (n - 1))
             lat = pdf["latitude"].to_numpy(np.float64)
             lon = pdf["longitude"].to_numpy(np.float64)
-            a = np.exp(-np.square(glat[:, None] - lat[None, :]) * inv)
-            b = np.exp(-np.square(glon[:, None] - lon[None, :]) * inv)
+            da = glat[:, None] - lat[None, :]
+            db = glon[:, None] - lon[None, :]
+            a = np.exp(-np.square(da) * inv)
+            b = np.exp(-np.square(db) * inv)
+            if radius is not None:
+                a[np.abs(da) > radius] = 0.0
+                b[np.abs(db) > radius] = 0.0
             part = a @ b.T
             acc = part if acc is None else acc + part
         if acc is not None:
@@ -95,12 +104,11 @@ def _surface_partials(n: int, h: float):
     return fold
 
 
-def kde_surface(points: DataFrame, h: float = 0.008, n: int = 100,
-                padding: float = 0.1) -> DataFrame:
-    """Exact density on the padded n × n grid over all points."""
+def _surface(points: DataFrame, h: float, n: int, padding: float,
+             radius: float | None) -> DataFrame:
     frame = grid_frame(points, n, padding)
     pts = points.select("latitude", "longitude").crossJoin(F.broadcast(frame))
-    partial = pts.mapInPandas(_surface_partials(n, h),
+    partial = pts.mapInPandas(_surface_partials(n, h, radius),
                               "i_lat int, j_lon int, s double")
     sums = partial.groupBy("i_lat", "j_lon").agg(F.sum("s").alias("s"))
     norm = frame.select((F.col("n_points") * F.lit(TWO_PI * h * h)).alias("norm"))
@@ -110,37 +118,22 @@ def kde_surface(points: DataFrame, h: float = 0.008, n: int = 100,
                     (F.coalesce(F.col("s"), F.lit(0.0)) / F.col("norm")).alias("density")))
 
 
+def kde_surface(points: DataFrame, h: float = 0.008, n: int = 100,
+                padding: float = 0.1) -> DataFrame:
+    """Exact density on the padded n × n grid over all points.
+
+    Each task folds its points into one n × n partial surface (bounded by
+    the grid parameter, not the data), and a shuffle of those partials sums
+    them; the one-row frame and normaliser are the only broadcasts.
+    """
+    return _surface(points, h, n, padding, None)
+
+
 def kde_surface_cutoff(points: DataFrame, h: float = 0.008, n: int = 100,
                        padding: float = 0.1, cutoff: float = 6.0) -> DataFrame:
     """Density on the same grid ignoring points beyond ``cutoff``·h on either
-    axis; native expressions only.
-
-    Each point contributes to the cells of a (2·cutoff·h / step)² window;
-    the product of the two one-axis kernels is summed per cell with partial
-    aggregation.  Absolute error per cell ≤ exp(−cutoff²/2)/(2πh²).
-    """
-    frame = grid_frame(points, n, padding)
-    r = cutoff * h
-    inv = 1.0 / (2.0 * h * h)
-    f = frame.select("*", *_steps(n))
-    p = points.select("latitude", "longitude").crossJoin(F.broadcast(f))
-    i_lo = F.greatest(F.ceil((F.col("latitude") - r - F.col("lat0")) / F.col("step_lat")), F.lit(0))
-    i_hi = F.least(F.floor((F.col("latitude") + r - F.col("lat0")) / F.col("step_lat")), F.lit(n - 1))
-    j_lo = F.greatest(F.ceil((F.col("longitude") - r - F.col("lon0")) / F.col("step_lon")), F.lit(0))
-    j_hi = F.least(F.floor((F.col("longitude") + r - F.col("lon0")) / F.col("step_lon")), F.lit(n - 1))
-    p = p.filter((i_lo <= i_hi) & (j_lo <= j_hi))
-    ex = (p.select("*", F.explode(F.sequence(i_lo.cast("int"), i_hi.cast("int"))).alias("i_lat"))
-          .withColumn("ka", F.exp(-F.pow(F.col("lat0") + F.col("i_lat") * F.col("step_lat")
-                                         - F.col("latitude"), 2) * inv))
-          .select("*", F.explode(F.sequence(j_lo.cast("int"), j_hi.cast("int"))).alias("j_lon"))
-          .withColumn("k", F.col("ka") * F.exp(-F.pow(F.col("lon0") + F.col("j_lon") * F.col("step_lon")
-                                                       - F.col("longitude"), 2) * inv)))
-    sums = ex.groupBy("i_lat", "j_lon").agg(F.sum("k").alias("s"))
-    norm = frame.select((F.col("n_points") * F.lit(TWO_PI * h * h)).alias("norm"))
-    grid = kde_grid(points, n, padding, frame)
-    return (grid.join(sums, ["i_lat", "j_lon"], "left").crossJoin(F.broadcast(norm))
-            .select("i_lat", "j_lon", "lat", "lon",
-                    (F.coalesce(F.col("s"), F.lit(0.0)) / F.col("norm")).alias("density")))
+    axis.  Absolute error per cell ≤ exp(−cutoff²/2)/(2πh²)."""
+    return _surface(points, h, n, padding, cutoff * h)
 
 
 # ---------------------------------------------------------------- percentiles
