@@ -315,3 +315,69 @@ def cell_of_grid(points: DataFrame, frame: DataFrame, n: int) -> DataFrame:
     return (points.crossJoin(F.broadcast(f))
             .withColumn("i_lat", clip(i)).withColumn("j_lon", clip(j))
             .drop("lat0", "lon0", "step_lat", "step_lon"))
+
+
+def density_reaches(locations: DataFrame, points: DataFrame, threshold: float,
+                    h: float = 0.008, n_points: int | None = None, near: float = 4.0,
+                    tol: float = 1e-12) -> DataFrame:
+    """Each distinct (latitude, longitude) of ``locations`` with ``reaches``:
+    whether the kernel density of ``points`` there is at least ``threshold``.
+
+    The answer is exact without evaluating every density to full precision:
+
+    1. the near field – kernels of points within ``near``·h – is summed
+       exactly (a lower bound of the density);
+    2. the far field is bounded per cell of side h: each source cell adds
+       its weight times the kernel at the larger of ``near``·h and its
+       distance to the location cell (cells beyond the cutoff radius weigh
+       less than ``tol`` together).  The cell pairs are bounded by the study
+       area over h², not by the number of points;
+    3. only locations whose lower and upper bounds straddle the threshold
+       are evaluated in full by :func:`density_at`.
+    """
+    if n_points is None:
+        n_points = points.count()
+    norm = float(max(n_points, 1)) * TWO_PI * h * h
+    thr = float(threshold) * norm
+    r1 = near * h
+    inv = 1.0 / (2.0 * h * h)
+    c = h
+    big = cutoff_radius(h, n_points, tol)
+    k = int(math.ceil(big / c))
+    loc = locations.select("latitude", "longitude").distinct()
+    near_sums = kernel_sums_at(loc, points, h, r1)
+    src = (points.groupBy(F.floor(F.col("latitude") / c).alias("gx"),
+                          F.floor(F.col("longitude") / c).alias("gy"))
+           .agg(F.count(F.lit(1)).cast("double").alias("W"),
+                F.min("latitude").alias("bx0"), F.max("latitude").alias("bx1"),
+                F.min("longitude").alias("by0"), F.max("longitude").alias("by1")))
+    offs = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                               for dx in range(-k, k + 1) for dy in range(-k, k + 1)]))
+    qcells = (loc.select(F.floor(F.col("latitude") / c).alias("qx"),
+                         F.floor(F.col("longitude") / c).alias("qy")).distinct())
+    probe = (qcells.select("qx", "qy", offs.alias("o"))
+             .select("qx", "qy", (F.col("qx") + F.col("o.dx")).alias("gx"),
+                     (F.col("qy") + F.col("o.dy")).alias("gy")))
+    margin = 1e-12
+    ddx = F.greatest(F.col("bx0") - (F.col("qx") + 1) * c, F.col("qx") * c - F.col("bx1"),
+                     F.lit(0.0)) - margin
+    ddy = F.greatest(F.col("by0") - (F.col("qy") + 1) * c, F.col("qy") * c - F.col("by1"),
+                     F.lit(0.0)) - margin
+    d2 = F.greatest(F.greatest(ddx, F.lit(0.0)) ** 2 + F.greatest(ddy, F.lit(0.0)) ** 2,
+                    F.lit(r1 * r1))
+    far = (probe.join(src, ["gx", "gy"])
+           .groupBy("qx", "qy").agg(F.sum(F.col("W") * F.exp(-d2 * inv)).alias("far")))
+    bounds = (loc.withColumn("qx", F.floor(F.col("latitude") / c))
+              .withColumn("qy", F.floor(F.col("longitude") / c))
+              .join(near_sums, ["latitude", "longitude"], "left")
+              .join(far, ["qx", "qy"], "left")
+              .select("latitude", "longitude",
+                      F.coalesce(F.col("s"), F.lit(0.0)).alias("lo"),
+                      (F.coalesce(F.col("s"), F.lit(0.0)) + F.coalesce(F.col("far"), F.lit(0.0))
+                       + F.lit(tol)).alias("hi")))
+    decided = bounds.filter((F.col("lo") >= thr) | (F.col("hi") < thr)).select(
+        "latitude", "longitude", (F.col("lo") >= thr).alias("reaches"))
+    open_ = bounds.filter((F.col("lo") < thr) & (F.col("hi") >= thr)).select("latitude", "longitude")
+    exact = density_at(open_, points, h, tol, n_points).select(
+        "latitude", "longitude", (F.col("density") >= F.lit(float(threshold))).alias("reaches"))
+    return decided.unionByName(exact)

@@ -382,8 +382,7 @@ def point_density(spark, data_dir):
 
 def hit_rate_exact(spark, data_dir, top_percentile=20.0):
     pts = _box_cols(spark, data_dir).select("file_id", "line_no", "latitude", "longitude")
-    d = kde.density_at(pts, pts, P.bandwidth)
-    return metrics.hit_rate_exact(d, kde_surface(spark, data_dir), top_percentile)
+    return metrics.hit_rate_exact(pts, kde_surface(spark, data_dir), P.bandwidth, top_percentile)
 
 
 def hit_rate_grid(spark, data_dir, top_percentile=20.0):

@@ -157,9 +157,8 @@ def report_metrics(spark: SparkSession, data_dir: str, out_dir: str,
                       f"{out_dir}/labelled_points")
     n_points = pts.count()
     probe = sample_exact(pts.select(*key, "latitude", "longitude"), hit_sample, 42, key)
-    dens = kde.density_at(probe, pts.select("latitude", "longitude"), params.bandwidth,
-                          n_points=n_points)
-    hit = metrics.hit_rate_exact(dens, surface, 20.0).collect()[0]
+    hit = metrics.hit_rate_exact(probe, surface, params.bandwidth, 20.0,
+                                 sources=pts, n_sources=n_points).collect()[0]
     sil = metrics.silhouette(labelled, metrics.STANDARD, n_queries=10000, key=key).collect()[0]
     years = pts.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).collect()[0]
     row = spark.createDataFrame(

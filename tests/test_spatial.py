@@ -125,3 +125,17 @@ def test_sample_exact_is_subset_and_repeatable(spark):
     b = sorted(r["line_no"] for r in sample_exact(pts.repartition(4), 50, seed=3).collect())
     assert len(a) == 50 and a == b and len(set(a)) == 50
     assert sample_exact(pts, 10_000).count() == len(lat)
+
+
+@pytest.mark.parametrize("quantile", [0.3, 0.6, 0.9])
+def test_density_reaches_matches_brute_force(spark, quantile):
+    lat, lon = _points(11)
+    pts = _frame(spark, lat, lon).select("latitude", "longitude")
+    dens = brute.kde(lat, lon, lat, lon, 0.008)
+    thr = float(np.quantile(dens, quantile))
+    got = {(r["latitude"], r["longitude"]): r["reaches"]
+           for r in kde.density_reaches(pts, pts, thr, 0.008).collect()}
+    assert len(got) == len(set(zip(lat.tolist(), lon.tolist())))
+    for a, b, d in zip(lat, lon, dens):
+        if abs(d - thr) > 1e-9 * thr:
+            assert got[(float(a), float(b))] == (d >= thr)
