@@ -1,4 +1,4 @@
-"""Brute-force reference implementations used by the tests.
+"""Brute-force versions of the spatial operators used by the tests.
 
 Plain NumPy/Python over small inputs: every pair is examined directly, so
 they are slow but obviously right.
