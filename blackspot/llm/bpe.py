@@ -16,7 +16,10 @@ import os
 import re
 import struct
 import unicodedata
+from itertools import chain
+from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,6 +27,8 @@ VOCABULARY = "word_bpe_49k.json"
 #: Encoded words that a task remembers between batches.
 REMEMBERED_WORDS = 400_000
 
+SEPARATORS = re.compile("[\x1c-\x1f]")
+
 
 def read_vocabulary(path: str | None = None) -> str:
     """The vocabulary file's text; by default from the folder TOKENIZER_DIR."""
@@ -51,7 +56,12 @@ class WordEncoder:
         self.ids: dict[str, int] = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        # Tokens by spelling: those within a word, and those at its end.  A token
+        # that its own merges don't rebuild never occurs.
+        whole = [t for t in self.ids if self._merge(self._symbols(t)) == [t]]
+        self.final = {t.removesuffix(self.end): t for t in whole if t.endswith(self.end)}
+        self.inner = {t: t for t in whole if not t.endswith(self.end)}
+        self.longest = max(map(len, [*self.final, *self.inner]))
         self.letters = _byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
@@ -61,7 +71,9 @@ class WordEncoder:
         self.left: dict[str, list[tuple[str, int]]] = {}
         self.right: dict[str, list[tuple[str, int]]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[bytes, str]] = {}
+        # Ids (little-endian, 32 bits) and tokens of the words and blocks seen.
+        self.packed: dict[str, bytes] = {}
+        self.spelled: dict[str, str] = {}
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges in order of rank, leftmost first."""
@@ -119,13 +131,20 @@ class WordEncoder:
             self.apart[key] = apart
         return apart
 
-    def _last_token(self, text: str, last: list[str], end: str) -> str:
-        """Last token of ``text``, whose shorter prefixes end in ``last``."""
-        n = len(text)
-        for k in range(max(0, n - self.longest), n):
-            token = text[k:] + end
-            if token in self.ids and (k == 0 or self._follows(last[k], token)):
-                if k or self._merge(self._symbols(token)) == [token]:
+    def _last_token(self, text: str, last: list[str], tokens: dict[str, str]) -> str:
+        """Last token of ``text``, whose shorter prefixes end in ``last``.
+
+        ``tokens`` has the vocabulary by spelling, either the tokens within a
+        word or those at its end.
+        """
+        if text in tokens:
+            return tokens[text]
+        for k in range(max(1, len(text) - self.longest), len(text)):
+            token = tokens.get(text[k:])
+            if token is not None:
+                before = last[k]
+                apart = self.apart.get((before, token))
+                if self._follows(before, token) if apart is None else apart:
                     return token
         raise ValueError(f"the vocabulary can't encode {text!r}")
 
@@ -135,30 +154,32 @@ class WordEncoder:
         Sorted words are the trie's leaves in that order; ``last`` is the path
         from the root, of which the next word keeps the shared prefix.
         """
-        spelled = sorted(("".join(map(self.letters.__getitem__, w.encode())), w) for w in words)
-        path, last = "", [""]
+        spelled = sorted([(w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()]), w)
+                          for w in words])
+        path, last, ids, size = "", [""], self.ids, len(self.end)
         for text, word in spelled:
-            same = 0
-            for a, b in zip(path, text):
-                if a != b:
-                    break
-                same += 1
+            if text in self.final:
+                token = self.final[text]
+                self.packed[word], self.spelled[word] = struct.pack("<I", ids[token]), token
+                continue
+            same = len(commonprefix((path, text)))
             del last[same + 1:]
             # The last letter is read together with the word's end.
             for n in range(len(last), len(text)):
-                last.append(self._last_token(text[:n], last, ""))
-            path = text[:len(last) - 1]
-            tokens = [self._last_token(text, last, self.end)]
-            at = len(text) - len(tokens[0]) + len(self.end)
+                last.append(self._last_token(text[:n], last, self.inner))
+            path = text[:-1]
+            tokens = [self._last_token(text, last, self.final)]
+            at = len(text) - len(tokens[0]) + size
             while at:
                 tokens.append(last[at])
                 at -= len(last[at])
             tokens.reverse()
-            self.known[word] = (struct.pack(f"<{len(tokens)}I", *map(self.ids.__getitem__, tokens)),
-                                " ".join(tokens))
+            self.packed[word] = struct.pack(f"<{len(tokens)}I", *[ids[t] for t in tokens])
+            self.spelled[word] = " ".join(tokens)
 
-    def split(self, text: str) -> list[str]:
-        """Pieces of a text: special tokens as they are, and lower-case words."""
+    def _blocks(self, text: str) -> list[str]:
+        """Parts of a text that are encoded on their own: special tokens, and
+        lower-case runs without white space."""
         out: list[str] = []
         for part in self.split_special.split(text) if "<|" in text else [text]:
             if part in self.special:
@@ -166,25 +187,28 @@ class WordEncoder:
             elif part:
                 # Letters are lowered one by one, so a final sigma isn't special.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += self.pieces.findall(part)
+                # Python counts four control characters as white space, the pattern doesn't.
+                out += self.pieces.findall(part) if SEPARATORS.search(part) else part.split()
         return out
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """(ids as little-endian 32-bit integers, decoded text) of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        packed, spelled = self.packed, self.spelled
+        if len(packed) > REMEMBERED_WORDS:
+            packed.clear()
+            spelled.clear()
             self.apart.clear()
         for token, number in self.special.items():
-            self.known[token] = (struct.pack("<I", number), token)
-        out = []
-        for text in texts:
-            words = self.split(text)
-            new = set(words).difference(self.known)
-            if new:
-                self.learn(new)
-            both = [self.known[w] for w in words]
-            out.append((b"".join([b[0] for b in both]), " ".join([b[1] for b in both])))
-        return out
+            packed[token], spelled[token] = struct.pack("<I", number), token
+        blocks = [self._blocks(text) for text in texts]
+        new = {b: self.pieces.findall(b) for b in set().union(*blocks).difference(packed)}
+        self.learn(set(chain.from_iterable(new.values())).difference(packed))
+        for block, words in new.items():
+            if words != [block]:
+                packed[block] = b"".join([packed[w] for w in words])
+                spelled[block] = " ".join([spelled[w] for w in words])
+        return [(b"".join(map(packed.__getitem__, own)), " ".join(map(spelled.__getitem__, own)))
+                for own in blocks]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -218,8 +242,10 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, digests: bo
                         pa.array([hashlib.sha256(t.encode()).hexdigest() for _, t in both], pa.string())]
                 names = ["ids_sha256", "decoded_sha256"]
             else:
-                rest = [pa.array([struct.unpack(f"<{len(ids) // 4}I", ids) for ids, _ in both],
-                                 pa.list_(pa.int32())), pa.array([t for _, t in both], pa.string())]
+                values = np.frombuffer(b"".join([ids for ids, _ in both]), "<i4")
+                bounds = np.concatenate([[0], np.cumsum(counts.to_numpy())]).astype(np.int32)
+                rest = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(values, pa.int32())),
+                        pa.array([t for _, t in both], pa.string())]
                 names = ["ids", "decoded"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, *rest],
                                              ["doc_id", "n_tokens", *names])

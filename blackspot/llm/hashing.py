@@ -36,7 +36,8 @@ _BYTE_VALUE = mix(_LOWER.astype(_U) + _U(0x1234567))
 _powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of an odd number, and of its inverse, modulo 2**64."""
     if len(_powers["up"]) < n:
         for name, factor in (("up", _BASE), ("down", _INVERSE)):
             steps = np.full(n, factor, _U)
@@ -64,7 +65,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     n = len(data)
     if not n:
         return np.empty(0, _U), np.zeros(len(offsets), np.int64)
-    up, down = _power_tables(n)
+    up, down = power_tables(n)
     word = _IS_WORD[data]
     inner = offsets[(offsets > 0) & (offsets < n)]
     begins = word.copy()

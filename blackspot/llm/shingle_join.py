@@ -237,3 +237,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
                     .alias("component_id")))
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the smallest doc_id.
+
+    All columns are kept, as are rows with a null doc_id.
+    """
+    gone = (similar_groups(docs, shingle_words, percent).filter("component_id <> doc_id")
+            .select("doc_id").distinct())
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
