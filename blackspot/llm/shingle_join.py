@@ -29,6 +29,8 @@ from blackspot.session import checkpoint_dir
 FREQUENT_TOKENS = 1 << 17
 #: A batch reports the tokens that it has in at least so many documents.
 FREQUENT_IN_BATCH = 4
+#: Marks for the ids of documents whose sets are compared.
+ID_SLOTS = 1 << 20
 #: Salts of the further token orders that a candidate pair must pass.
 FURTHER_ORDERS = (0x51ED270B, 0x2545F491)
 
@@ -126,12 +128,16 @@ def _prefix_rows(size: int, percent: int, order: TokenOrder):
     return run
 
 
-def _set_rows(size: int):
+def _set_rows(size: int, slots: np.ndarray):
+    """Sets of the documents whose id falls into one of the marked slots."""
     def run(batches):
         for batch in batches:
-            sets = [s.tobytes() for s in hashing.shingle_sets(batch.column("text"), size)]
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
+            picked = pa.array(slots[np.mod(ids, len(slots))])
+            sets = list(hashing.shingle_sets(batch.column("text").filter(picked), size))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), pa.array(sets, pa.binary())], ["class", "tokens"])
+                [pa.array(ids).filter(picked), pa.array([hashing.set_hash(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "class", "tokens"])
     return run
 
 
@@ -191,18 +197,21 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
                .filter("first <> last").select("token", "class", "n", "most")
                .distinct().checkpoint())
 
-    # The set of every class in a bucket, from its first document.
-    wanted = (buckets.select("class").distinct().join(profiles.filter("doc_id is not null"), "class")
-              .groupBy("class").agg(F.min("doc_id").alias("doc_id")))
-    sets = (docs.join(wanted, "doc_id").select("class", "text")
-            .mapInArrow(_set_rows(shingle_words), "class long, tokens binary")
-            .dropDuplicates(["class"]).checkpoint())
-
     def linked(pairs: DataFrame) -> DataFrame:
+        """Pairs of classes that are similar enough, by the sets of their first documents."""
+        wanted = (pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+                  .join(profiles, "class").groupBy("class")
+                  .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id")).checkpoint())
+        # At most ID_SLOTS numbers; they leave out most other documents before the join.
+        slots = np.zeros(ID_SLOTS, bool)
+        slots[wanted.select(F.pmod("doc_id", F.lit(ID_SLOTS)).alias("slot")).distinct()
+              .toPandas()["slot"].to_numpy(np.int64)] = True
+        sets = (docs.mapInArrow(_set_rows(shingle_words, slots), "doc_id long, class long, tokens binary")
+                .join(wanted, ["doc_id", "class"]).dropDuplicates(["class"]).checkpoint())
         left = sets.select(F.col("class").alias("a"), F.col("tokens").alias("tokens_a"))
         right = sets.select(F.col("class").alias("b"), F.col("tokens").alias("tokens_b"))
         return (pairs.join(left, "a").join(right, "b")
-                .mapInArrow(_similar(percent, order), "a long, b long"))
+                .mapInArrow(_similar(percent, order), "a long, b long").checkpoint())
 
     # 1. Compare with the member of the bucket that shares most with others.
     degree = (buckets.join(buckets.groupBy("token").agg(F.count("*").alias("members")), "token")
@@ -212,7 +221,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
     near = (buckets.join(hubs, "token")
             .filter("class <> hub.class and n <= hub.most and hub.n <= most")
             .select(*_pair("class", "hub.class")).distinct().checkpoint())
-    links = linked(near).checkpoint()
+    links = linked(near)
 
     # 2. Compare members that are still apart; one side leaves out the largest part.
     part = connected_components(links).select(F.col("node").alias("class"), "component")
@@ -227,7 +236,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
     rest = (apart.join(parted, "token")
             .filter("part <> other_part and n <= other_most and other_n <= most")
             .select(*_pair("class", "other")).distinct().join(near, ["a", "b"], "left_anti"))
-    more = linked(rest).checkpoint()
+    more = linked(rest.checkpoint())
 
     groups = connected_components(links.union(more)).select(F.col("node").alias("class"), "component")
     grouped = (profiles.join(groups, "class", "left")
