@@ -194,8 +194,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
                                 "token long, class long, n int, most int")
                .withColumn("first", F.min("class").over(same_token))
                .withColumn("last", F.max("class").over(same_token))
-               .filter("first <> last").select("token", "class", "n", "most")
-               .distinct().checkpoint())
+               .withColumn("members", F.sum(F.shiftrightunsigned(F.xxhash64("class"), 32)).over(same_token))
+               .filter("first <> last")
+               # Copies share many tokens; buckets with the same members become one.
+               .groupBy(F.xxhash64("first", "last", "members").alias("token"), "class")
+               .agg(F.max("n").alias("n"), F.max("most").alias("most"), F.count("*").alias("tokens"))
+               .checkpoint())
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs of classes that are similar enough, by the sets of their first documents."""
@@ -214,8 +218,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
                 .mapInArrow(_similar(percent, order), "a long, b long").checkpoint())
 
     # 1. Compare with the member of the bucket that shares most with others.
-    degree = (buckets.join(buckets.groupBy("token").agg(F.count("*").alias("members")), "token")
-              .groupBy("class").agg(F.sum("members").alias("degree")))
+    degree = (buckets.join(buckets.groupBy("token").agg(F.sum("tokens").alias("shared")), "token")
+              .groupBy("class").agg(F.sum("shared").alias("degree")))
     hubs = (buckets.join(degree, "class").groupBy("token")
             .agg(F.max(F.struct("degree", "class", "n", "most")).alias("hub")))
     near = (buckets.join(hubs, "token")
