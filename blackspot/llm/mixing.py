@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from blackspot.session import checkpoint_dir
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
 #: Words in the mix over words in all sources, and the most often a source is used.

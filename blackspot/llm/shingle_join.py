@@ -3,7 +3,8 @@
 Prefix filtering puts the tokens (shingle hashes) of every document into one
 global order, rare tokens first.  Two sets that are similar enough share a
 token within their prefixes, whatever the order; so a candidate pair must
-pass the filter under several orders before its sets are compared.
+pass the filter under several orders before its sets are compared.  Small
+parity sketches rule out most pairs before sets are moved at all.
 
 Only classes of documents with equal sets take part.  A candidate bucket
 holds the classes with one prefix token.  Pairs inside a bucket aren't
@@ -85,16 +86,51 @@ def prefix_length(n: int, percent: int) -> int:
     return n + 1 - -(-percent * n // 100)
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """Parity bitmap of a set, of one to two bits a token and 64 at least.
+
+    Each token flips one bit.  Tokens in both of two sets leave no trace in
+    the difference of their bitmaps, so it has no more bits than the sets
+    have tokens apart.
+    """
+    size = 64 << max(0, int(len(tokens) - 1).bit_length() - 5)
+    flips = np.bincount(tokens & (size - 1), minlength=size) & 1
+    return np.packbits(flips.astype(bool), bitorder="little").tobytes()
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """Tokens by which two sets differ at least, from their sketches."""
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    while len(a) != len(b):  # the halves of a bitmap add up to the next smaller one
+        if len(a) < len(b):
+            a, b = b, a
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _near_enough(percent: int):
+    """Pairs whose sketches don't rule out that they are similar enough."""
+    def run(batches):
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "sketch_a", "sketch_b")))
+            keep = pa.array([(100 + percent) * least_apart(x, y) <= (100 - percent) * (n + m)
+                             for n, m, x, y in rows], pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+    return run
+
+
 def _profiles(size: int):
-    """Class (hash of the set) and size of every document's shingle set."""
+    """Class (hash of the set), size and sketch of every document's shingle set."""
     def run(batches):
         for batch in batches:
             sets = list(hashing.shingle_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"),
                  pa.array([hashing.set_hash(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64())],
-                ["doc_id", "class", "n"])
+                 pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([sketch(s) if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "class", "n", "sketch"])
     return run
 
 
@@ -188,7 +224,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
     order = TokenOrder(often["token"].to_numpy(np.int64), often["n"].to_numpy(np.int64))
 
     profiles = docs.mapInArrow(_profiles(shingle_words),
-                               "doc_id long, class long, n long").checkpoint()
+                               "doc_id long, class long, n long, sketch binary").checkpoint()
     same_token = Window.partitionBy("token")
     buckets = (texts.mapInArrow(_prefix_rows(shingle_words, percent, order),
                                 "token long, class long, n int, most int")
@@ -201,8 +237,16 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
                .agg(F.max("n").alias("n"), F.max("most").alias("most"), F.count("*").alias("tokens"))
                .checkpoint())
 
+    sketches = (buckets.select("class").distinct().join(profiles, "class")
+                .groupBy("class").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint())
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """Pairs of classes that are similar enough, by the sets of their first documents."""
+        """Pairs of classes that are similar enough: first by their sketches, then
+        by the sets of their first documents."""
+        known = [sketches.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"),
+                                 F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
+        pairs = (pairs.join(known[0], "a").join(known[1], "b")
+                 .mapInArrow(_near_enough(percent), "a long, b long").checkpoint())
         wanted = (pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
                   .join(profiles, "class").groupBy("class")
                   .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id")).checkpoint())
@@ -240,10 +284,10 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -
     rest = (apart.join(parted, "token")
             .filter("part <> other_part and n <= other_most and other_n <= most")
             .select(*_pair("class", "other")).distinct().join(near, ["a", "b"], "left_anti"))
-    more = linked(rest.checkpoint())
+    more = linked(rest)
 
     groups = connected_components(links.union(more)).select(F.col("node").alias("class"), "component")
-    grouped = (profiles.join(groups, "class", "left")
+    grouped = (profiles.drop("sketch").join(groups, "class", "left")
                .withColumn("group", F.coalesce("component", "class")))
     first = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return (grouped.join(first, "group", "left")
