@@ -317,67 +317,65 @@ def cell_of_grid(points: DataFrame, frame: DataFrame, n: int) -> DataFrame:
             .drop("lat0", "lon0", "step_lat", "step_lon"))
 
 
-def density_reaches(locations: DataFrame, points: DataFrame, threshold: float,
-                    h: float = 0.008, n_points: int | None = None, near: float = 4.0,
-                    tol: float = 1e-12) -> DataFrame:
-    """Each distinct (latitude, longitude) of ``locations`` with ``reaches``:
-    whether the kernel density of ``points`` there is at least ``threshold``.
-
-    The answer is exact without evaluating every density to full precision:
-
-    1. the near field – kernels of points within ``near``·h – is summed
-       exactly (a lower bound of the density);
-    2. the far field is bounded per cell of side h: each source cell adds
-       its weight times the kernel at the larger of ``near``·h and its
-       distance to the location cell (cells beyond the cutoff radius weigh
-       less than ``tol`` together).  The cell pairs are bounded by the study
-       area over h², not by the number of points;
-    3. only locations whose lower and upper bounds straddle the threshold
-       are evaluated in full by :func:`density_at`.
+#: Interpolation nodes on each axis of a cell with the bandwidth as side.
+NODES = 14
+
+
+def _cell_nodes(low: float, high: float, h: float) -> np.ndarray:
+    """Chebyshev nodes of the cells from ``low`` to ``high``: (cell, node)."""
+    cells = int(math.floor((high - low) / h)) + 1
+    unit = np.cos((2 * np.arange(NODES) + 1) * math.pi / (2 * NODES))
+    return low + (np.arange(cells)[:, None] + 0.5 + unit / 2) * h
+
+
+def _node_weights(x: np.ndarray, low: float, h: float) -> tuple[np.ndarray, np.ndarray]:
+    """Cell of each coordinate and its interpolation weight for each node."""
+    cell = np.floor((x - low) / h).astype(np.int64)
+    at = 2 * ((x - low) / h - cell) - 1
+    angle = (2 * np.arange(NODES) + 1) * math.pi / (2 * NODES)
+    order = np.arange(1, NODES)
+    terms = np.cos(np.arccos(np.clip(at, -1, 1))[:, None] * order)
+    return cell, (1 + 2 * terms @ np.cos(order[:, None] * angle)) / NODES
+
+
+def density_within(locations: DataFrame, points: DataFrame, h: float = 0.008) -> DataFrame:
+    """Kernel density of ``points`` at every row of ``locations``, in linear time.
+
+    The density is smooth at the scale of the bandwidth.  So it is summed
+    exactly at the interpolation nodes of cells of side ``h`` and interpolated
+    in between, with a relative error of about 1e-12 at any place among the
+    points.  The node table's size follows the extent over ``h``, not the number
+    of points.  Every location needs finite coordinates; all columns are kept.
     """
-    if n_points is None:
-        n_points = points.count()
-    norm = float(max(n_points, 1)) * TWO_PI * h * h
-    thr = float(threshold) * norm
-    r1 = near * h
+    extent = (locations.select("latitude", "longitude").union(points.select("latitude", "longitude"))
+              .agg(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")).first())
+    n = points.count()
+    if extent[0] is None or not n:
+        return locations.withColumn("density", F.lit(None).cast("double"))
+    lat, lon = _cell_nodes(extent[0], extent[1], h), _cell_nodes(extent[2], extent[3], h)
     inv = 1.0 / (2.0 * h * h)
-    c = h
-    big = cutoff_radius(h, n_points, tol)
-    k = int(math.ceil(big / c))
-    loc = locations.select("latitude", "longitude").distinct()
-    near_sums = kernel_sums_at(loc, points, h, r1)
-    src = (points.groupBy(F.floor(F.col("latitude") / c).alias("gx"),
-                          F.floor(F.col("longitude") / c).alias("gy"))
-           .agg(F.count(F.lit(1)).cast("double").alias("W"),
-                F.min("latitude").alias("bx0"), F.max("latitude").alias("bx1"),
-                F.min("longitude").alias("by0"), F.max("longitude").alias("by1")))
-    offs = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                               for dx in range(-k, k + 1) for dy in range(-k, k + 1)]))
-    qcells = (loc.select(F.floor(F.col("latitude") / c).alias("qx"),
-                         F.floor(F.col("longitude") / c).alias("qy")).distinct())
-    probe = (qcells.select("qx", "qy", offs.alias("o"))
-             .select("qx", "qy", (F.col("qx") + F.col("o.dx")).alias("gx"),
-                     (F.col("qy") + F.col("o.dy")).alias("gy")))
-    margin = 1e-12
-    ddx = F.greatest(F.col("bx0") - (F.col("qx") + 1) * c, F.col("qx") * c - F.col("bx1"),
-                     F.lit(0.0)) - margin
-    ddy = F.greatest(F.col("by0") - (F.col("qy") + 1) * c, F.col("qy") * c - F.col("by1"),
-                     F.lit(0.0)) - margin
-    d2 = F.greatest(F.greatest(ddx, F.lit(0.0)) ** 2 + F.greatest(ddy, F.lit(0.0)) ** 2,
-                    F.lit(r1 * r1))
-    far = (probe.join(src, ["gx", "gy"])
-           .groupBy("qx", "qy").agg(F.sum(F.col("W") * F.exp(-d2 * inv)).alias("far")))
-    bounds = (loc.withColumn("qx", F.floor(F.col("latitude") / c))
-              .withColumn("qy", F.floor(F.col("longitude") / c))
-              .join(near_sums, ["latitude", "longitude"], "left")
-              .join(far, ["qx", "qy"], "left")
-              .select("latitude", "longitude",
-                      F.coalesce(F.col("s"), F.lit(0.0)).alias("lo"),
-                      (F.coalesce(F.col("s"), F.lit(0.0)) + F.coalesce(F.col("far"), F.lit(0.0))
-                       + F.lit(tol)).alias("hi")))
-    decided = bounds.filter((F.col("lo") >= thr) | (F.col("hi") < thr)).select(
-        "latitude", "longitude", (F.col("lo") >= thr).alias("reaches"))
-    open_ = bounds.filter((F.col("lo") < thr) & (F.col("hi") >= thr)).select("latitude", "longitude")
-    exact = density_at(open_, points, h, tol, n_points).select(
-        "latitude", "longitude", (F.col("density") >= F.lit(float(threshold))).alias("reaches"))
-    return decided.unionByName(exact)
+
+    def partial(batches):
+        total = np.zeros((lat.size, lon.size))
+        for pdf in batches:
+            a = np.exp(-np.square(lat.reshape(-1, 1) - pdf["latitude"].to_numpy()) * inv)
+            b = np.exp(-np.square(lon.reshape(-1, 1) - pdf["longitude"].to_numpy()) * inv)
+            total += a @ b.T
+        yield pd.DataFrame({"node": np.arange(lat.size), "sums": [row.tobytes() for row in total]})
+
+    def added(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(row) for row in pdf["sums"])
+        return pd.DataFrame({"node": pdf["node"].iloc[:1], "sums": [total.tobytes()]})
+
+    rows = (points.select("latitude", "longitude").mapInPandas(partial, "node long, sums binary")
+            .groupBy("node").applyInPandas(added, "node long, sums binary").toPandas().sort_values("node"))
+    table = np.stack([np.frombuffer(row) for row in rows["sums"]]) / (n * TWO_PI * h * h)
+    table = np.ascontiguousarray(table.reshape(len(lat), NODES, len(lon), NODES).transpose(0, 2, 1, 3))
+
+    @F.pandas_udf("double")
+    def interpolated(latitude: pd.Series, longitude: pd.Series) -> pd.Series:
+        i, u = _node_weights(latitude.to_numpy(), extent[0], h)
+        j, v = _node_weights(longitude.to_numpy(), extent[2], h)
+        return pd.Series(np.einsum("pab,pa,pb->p", table[i, j], u, v, optimize=True))
+
+    return locations.withColumn("density", interpolated("latitude", "longitude"))

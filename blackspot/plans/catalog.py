@@ -21,9 +21,9 @@ from blackspot.params import DEFAULT
 from blackspot.sources import files as files_mod
 from blackspot.sources import points as points_mod
 from blackspot.sources import reports as reports_mod
-from blackspot.sources.tables import Tables
+from blackspot.sources.tables import Tables, table_path
 from blackspot.plans import jobs
-from blackspot.session import output_dir
+from blackspot.session import checkpoint_dir, output_dir
 from blackspot.streaming import ingest
 
 P = DEFAULT
@@ -376,7 +376,10 @@ def silhouette_label(spark, data_dir):
 
 def point_density(spark, data_dir):
     pts = _box_cols(spark, data_dir).select("file_id", "line_no", "latitude", "longitude")
-    d = kde.density_at(pts, pts, P.bandwidth)
+    checkpoint_dir(spark)
+    pts = pts.checkpoint()
+    # Ranking joins on the density, so every use must see the same doubles.
+    d = kde.density_within(pts, pts, P.bandwidth).checkpoint()
     return ordering.rank_fraction(d, "density").select("file_id", "line_no", "density", "pct_rank")
 
 
@@ -494,8 +497,12 @@ def map_layers_export(spark, data_dir):
 def _ingested(spark, data_dir):
     out = output_dir(spark, "stream")
     t = Tables(spark, data_dir)
-    ingest.run_ingest(spark, data_dir, t.crash_files, out + "/tables", out + "/checkpoint", P,
-                      glob="crash_rows.parquet")
+    # The line table is one file or a folder of part files.
+    path = table_path(data_dir, "crash_rows")
+    name = path.rsplit("/", 1)[1]
+    single = t.crash_rows.inputFiles()[0].rstrip("/").endswith("/" + name)
+    ingest.run_ingest(spark, data_dir if single else path, t.crash_files, out + "/tables",
+                      out + "/checkpoint", P, glob=name if single else "*.parquet")
     return out + "/tables"
 
 

@@ -34,13 +34,10 @@ def _write_json_row(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
-def check_point_headers(files: DataFrame) -> None:
-    """Fail when a point file's normalised header lacks a coordinate column."""
-    bad = (files_mod.point_files(files).filter(~F.col("required_ok"))
-           .select("file_id", "file_name").limit(20).collect())
-    if bad:
-        names = ", ".join(f"{r['file_name']} ({r['file_id']})" for r in bad)
-        raise ValueError(f"point files without latitude/longitude columns: {names}")
+def failed_files(files: DataFrame) -> DataFrame:
+    """Point files whose normalised header lacks a coordinate column."""
+    return (files_mod.point_files(files).filter(~F.col("required_ok"))
+            .select("file_id", "file_name", "header_line"))
 
 
 def load_point_tables(spark: SparkSession, data_dir: str, out_dir: str,
@@ -50,13 +47,14 @@ def load_point_tables(spark: SparkSession, data_dir: str, out_dir: str,
     and quarantine tables and the box point table (lines with a year in
     range); returns the box points read back and the range."""
     t = Tables(spark, data_dir)
-    check_point_headers(t.crash_files)
+    # A bad file fails alone: it is listed, its lines are in quarantine, the others load.
+    _write(failed_files(t.crash_files), f"{out_dir}/failed_files")
     rng = files_mod.resolve_year_range(t.crash_files, start, end).collect()
     if not rng:
         raise ValueError("no point file carries a year in its name")
     s, e = rng[0]["start_year"], rng[0]["end_year"]
     selected = files_mod.files_by_year(t.crash_files, s, e, resolve=False).select("file_id")
-    rows = t.crash_rows.join(F.broadcast(selected), "file_id", "left_semi")
+    rows = t.crash_rows.join(selected, "file_id", "left_semi")
     parsed = points_mod.parsed_lines(rows, t.crash_files).persist()
     try:
         clean = _write(points_mod.clean_from_parsed(parsed), f"{out_dir}/clean_points")
@@ -112,7 +110,6 @@ def quick_analysis(spark: SparkSession, data_dir: str, out_dir: str,
     sample on a coarse grid, sampled clustering with centroid assignment,
     metrics without hit rate."""
     t = Tables(spark, data_dir)
-    check_point_headers(t.crash_files)
     parsed = points_mod.parsed_lines(t.crash_rows, t.crash_files).persist()
     try:
         clean = _write(points_mod.clean_from_parsed(parsed), f"{out_dir}/clean_points")
@@ -138,10 +135,9 @@ def quick_analysis(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def report_metrics(spark: SparkSession, data_dir: str, out_dir: str,
-                   params: Params = DEFAULT, dbscan_sample: int = 50000,
-                   hit_sample: int = 5000) -> DataFrame:
+                   params: Params = DEFAULT, dbscan_sample: int = 50000) -> DataFrame:
     """The report path: city report counts expanded to points, density
-    surface, sampled clustering, exact-density hit rate on a sample, and
+    surface, sampled clustering, exact-density hit rate of all points, and
     silhouette; writes the metrics record and the report row as JSON."""
     t = Tables(spark, data_dir)
     reports = reports_mod.load_reports(t.city_reports, t.crash_files, params)
@@ -156,9 +152,7 @@ def report_metrics(spark: SparkSession, data_dir: str, out_dir: str,
     labelled = _write(hot.assign_to_centroids(pts, cents, 2.0 * params.eps),
                       f"{out_dir}/labelled_points")
     n_points = pts.count()
-    probe = sample_exact(pts.select(*key, "latitude", "longitude"), hit_sample, 42, key)
-    hit = metrics.hit_rate_exact(probe, surface, params.bandwidth, 20.0,
-                                 sources=pts, n_sources=n_points).collect()[0]
+    hit = metrics.hit_rate_exact(pts, surface, params.bandwidth, 20.0).collect()[0]
     sil = metrics.silhouette(labelled, metrics.STANDARD, n_queries=10000, key=key).collect()[0]
     years = pts.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).collect()[0]
     row = spark.createDataFrame(

@@ -71,7 +71,9 @@ def clean_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
-    reason = (F.when(F.col("latitude").isNull(), F.lit("latitude"))
+    """Dropped lines; ``header`` marks those of a file without coordinate columns."""
+    reason = (F.when(~F.col("required_ok"), F.lit("header"))
+              .when(F.col("latitude").isNull(), F.lit("latitude"))
               .when(F.col("longitude").isNull(), F.lit("longitude")))
     return (parsed.filter(reason.isNotNull())
             .select("file_id", "line_no", reason.alias("reason"),

@@ -128,13 +128,13 @@ def test_sample_exact_is_subset_and_repeatable(spark):
 
 
 @pytest.mark.parametrize("quantile", [0.3, 0.6, 0.9])
-def test_density_reaches_matches_brute_force(spark, quantile):
+def test_density_within_decides_thresholds_like_brute_force(spark, quantile):
     lat, lon = _points(11)
     pts = _frame(spark, lat, lon).select("latitude", "longitude")
     dens = brute.kde(lat, lon, lat, lon, 0.008)
     thr = float(np.quantile(dens, quantile))
-    got = {(r["latitude"], r["longitude"]): r["reaches"]
-           for r in kde.density_reaches(pts, pts, thr, 0.008).collect()}
+    got = {(r["latitude"], r["longitude"]): r["density"] >= thr
+           for r in kde.density_within(pts, pts, 0.008).collect()}
     assert len(got) == len(set(zip(lat.tolist(), lon.tolist())))
     for a, b, d in zip(lat, lon, dens):
         if abs(d - thr) > 1e-9 * thr:
