@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame
 
 VOCABULARY = "word_bpe_49k.json"
 #: Encoded words that a task remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+#: Texts encoded at once, which bounds what a task holds of their tokens.
+ROWS_AT_ONCE = 1_000
 
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -234,7 +236,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, digests: bo
 
     def run(batches):
         own = encoder(file)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             both = own.encode([t or "" for t in batch.column("text").to_pylist()])
             counts = pa.array([len(ids) // 4 for ids, _ in both], pa.int64())
             if digests:
