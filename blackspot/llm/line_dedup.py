@@ -14,6 +14,8 @@ their second half, so only lines that share a half emit variants.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,19 +30,8 @@ LEAST_WORDS = 8
 _U = np.uint64
 
 
-def _lines(batch: pa.RecordBatch):
-    """(row, line number, word hashes) of every line with words in a batch."""
-    rows, numbers, lines = [], [], []
-    for row, text in enumerate(batch.column("text").to_pylist()):
-        own = text.split("\n") if text else []
-        rows += [row] * len(own)
-        numbers += range(len(own))
-        lines += own
-    for first, words, offsets in hashing.word_hashes(pa.array(lines, pa.large_string())):
-        bounds = offsets.tolist()
-        for k, (begin, end) in enumerate(zip(bounds, bounds[1:]), first):
-            if end > begin:
-                yield rows[k], numbers[k], words[begin:end]
+def _hash(value: np.ndarray, length, place=0) -> np.ndarray:
+    return hashing.mix(hashing.mix(value + np.asarray(length).astype(_U)) + np.asarray(place, _U)).view(np.int64)
 
 
 def _sums(words: np.ndarray) -> np.ndarray:
@@ -49,51 +40,78 @@ def _sums(words: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, _U), np.cumsum(words * up[:len(words)])])
 
 
-def _hash(value: np.ndarray, length: int, place=0) -> np.ndarray:
-    return hashing.mix(hashing.mix(value + _U(length)) + np.asarray(place, _U)).view(np.int64)
-
-
-def _half_keys(sums: np.ndarray, n: int) -> list[int]:
+@dataclass
+class _Lines:
+    """Lines with words, all from one batch: line k has ``length[k]`` words from ``words[begin[k]]`` on."""
+
+    row: np.ndarray
+    number: np.ndarray
+    begin: np.ndarray
+    length: np.ndarray
+    words: np.ndarray
+    #: Running sums over each line's words; those of a line start at 0.
+    total: np.ndarray
+
+    def sums(self, which, upto: np.ndarray) -> np.ndarray:
+        """For the lines ``which``, the running sum after ``upto`` words."""
+        begin = self.begin[which]
+        return self.total[begin + upto] - self.total[begin]
+
+    def hashes(self) -> np.ndarray:
+        return _hash(self.sums(slice(None), self.length), self.length)
+
+
+def _lines(texts: pa.Array):
+    """The lines with words of a text column, some whole lines at a time."""
+    data, texts_at = hashing.text_buffers(texts)
+    breaks = np.flatnonzero(data == ord("\n"))
+    bounds = np.unique(np.concatenate([texts_at, breaks + 1]))
+    # A line keeps its line break here, which is no part of a word.
+    lines = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    for first, words, offsets in hashing.word_hashes(lines):
+        length = np.diff(offsets)
+        full = np.flatnonzero(length)
+        start = bounds[first + full]
+        row = np.searchsorted(texts_at, start, "right") - 1
+        number = np.searchsorted(breaks, start) - np.searchsorted(breaks, texts_at[row])
+        up, _ = hashing.power_tables(int(length.max(initial=0)) + 1)
+        place = np.arange(len(words)) - np.repeat(offsets[:-1], length)
+        total = np.concatenate([np.zeros(1, _U), np.cumsum(words * up[place])])
+        yield _Lines(row, number, offsets[full], length[full], words, total)
+
+
+def _half_keys(lines: _Lines) -> pa.Array:
     """Hashes of both halves, as compared with lines of the same and the next length."""
-    if n < LEAST_WORDS:
-        return []
-    down = hashing.power_tables(n + 1)[1]
-    keys = []
+    long = np.flatnonzero(lines.length >= LEAST_WORDS)
+    n = lines.length[long]
+    down = hashing.power_tables(int(n.max(initial=0)) + 1)[1]
+    whole, keys = lines.sums(long, n), []
     for m in (n, n - 1):
         tail = n - (m - m // 2)
-        halves = np.concatenate([sums[m // 2:m // 2 + 1],
-                                 (sums[n:] - sums[tail:tail + 1]) * down[tail:tail + 1]])
-        keys += _hash(halves, m, [1, 2]).tolist()
-    return keys
+        keys += [_hash(lines.sums(long, m // 2), m, 1),
+                 _hash((whole - lines.sums(long, tail)) * down[tail], m, 2)]
+    offsets = np.concatenate([[0], np.cumsum(np.where(lines.length >= LEAST_WORDS, len(keys), 0))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.stack(keys, axis=1).ravel()))
 
 
 def _line_rows(batches):
     for batch in batches:
-        ids, out = batch.column("doc_id"), ([], [], [], [])
-        for row, number, words in _lines(batch):
-            sums = _sums(words)
-            for column, value in zip(out, (row, number, _hash(sums[-1:], len(words))[0],
-                                           _half_keys(sums, len(words)))):
-                column.append(value)
-        yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(out[0], pa.int64())), pa.array(out[1], pa.int32()),
-             pa.array(out[2], pa.int64()), pa.array(out[3], pa.list_(pa.int64()))],
-            ["doc_id", "line_no", "line", "halves"])
+        for lines in _lines(batch.column("text")):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(lines.row)), pa.array(lines.number, pa.int32()),
+                 pa.array(lines.hashes()), _half_keys(lines)], ["doc_id", "line_no", "line", "halves"])
 
 
 def _word_rows(batches):
     """Word hashes of the lines asked for."""
     for batch in batches:
-        wanted = [set(x) for x in batch.column("wanted").to_pylist()]
-        lines, words = [], []
-        for row, _, own in _lines(batch):
-            line = int(_hash(_sums(own)[-1:], len(own))[0])
-            if line in wanted[row]:
-                wanted[row].discard(line)
-                lines.append(line)
-                words.append(own.tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(words, pa.binary())],
-                                         ["line", "words"])
+        wanted = np.unique(batch.column("wanted").flatten().to_numpy(zero_copy_only=False))
+        for lines in _lines(batch.column("text")):
+            line = lines.hashes()
+            picks = np.flatnonzero(np.isin(line, wanted))
+            words = [lines.words[b:b + n].tobytes() for b, n in zip(lines.begin[picks].tolist(),
+                                                                    lines.length[picks].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(line[picks]), pa.array(words, pa.binary())], ["line", "words"])
 
 
 def _variants(batches):
