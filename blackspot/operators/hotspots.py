@@ -82,3 +82,15 @@ def dbscan_sampled(points: DataFrame, n: int = 30000, seed: int = 42, eps: float
     labelled = dbscan_mod.label_points(sample, labels)
     cents = cluster_centroids(labelled)
     return assign_to_centroids(points, cents, 2.0 * eps)
+
+
+def hotspot_trend(labelled: DataFrame, spots: DataFrame) -> DataFrame:
+    """Crashes per year inside each hotspot, years without any included, and
+    their share of all points of that year."""
+    dated = labelled.filter(F.col("year").isNotNull())
+    years = dated.groupBy("year").agg(F.count(F.lit(1)).alias("in_year"))
+    own = dated.groupBy(F.col("cluster").alias("cluster_id"), "year").agg(F.count(F.lit(1)).alias("own"))
+    count = F.coalesce("own", F.lit(0))
+    # Every hotspot has a row for every year, so this product is the result itself.
+    return (spots.select("cluster_id").crossJoin(years).join(own, ["cluster_id", "year"], "left")
+            .select("cluster_id", "year", count.alias("crash_count"), (count / F.col("in_year")).alias("year_share")))

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.params import DEFAULT, Params
+from blackspot.session import checkpoint_dir
 
 PERCENTILES = [10, 25, 50, 75, 80, 85, 90, 95, 99]
 TWO_PI = 2.0 * math.pi
@@ -277,6 +278,40 @@ def kernel_sums_at(locations: DataFrame, points: DataFrame, h: float,
     return sums.groupBy("latitude", "longitude").agg(F.sum("s").alias("s"))
 
 
+def _sums_from_afar(locations: DataFrame, points: DataFrame, h: float, tail: float) -> DataFrame:
+    """Σ exp(−d²/2h²) at locations that lie away from all points.
+
+    There the nearest points decide the sum.  Those at a squared distance of
+    more than the nearest's plus ``2h² · tail`` weigh nothing beside them.  The
+    occupied cells are one row, whose size follows the extent, not the points.
+    """
+    src = _cells(points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("w")), 4.0 * h)
+    boxes = (src.groupBy("cx", "cy").agg(F.min("latitude").alias("x0"), F.max("latitude").alias("x1"),
+                                         F.min("longitude").alias("y0"), F.max("longitude").alias("y1"))
+             .agg(F.collect_list(F.struct("cx", "cy", "x0", "x1", "y0", "y1")).alias("cells")))
+    x, y = F.col("latitude"), F.col("longitude")
+
+    def nearest(c):
+        dx = F.greatest(c["x0"] - x, x - c["x1"], F.lit(0.0))
+        dy = F.greatest(c["y0"] - y, y - c["y1"], F.lit(0.0))
+        return dx * dx + dy * dy
+
+    def farthest(c):
+        dx = F.greatest(F.abs(x - c["x0"]), F.abs(x - c["x1"]))
+        dy = F.greatest(F.abs(y - c["y0"]), F.abs(y - c["y1"]))
+        return dx * dx + dy * dy
+
+    reach = F.array_min(F.transform("cells", farthest)) + F.lit(2.0 * h * h * tail)
+    near = (locations.crossJoin(F.broadcast(boxes)).withColumn("reach", reach)
+            .select("latitude", "longitude",
+                    F.explode(F.filter("cells", lambda c: nearest(c) <= F.col("reach"))).alias("c"))
+            .select("latitude", "longitude", "c.cx", "c.cy"))
+    dx, dy = x - F.col("px"), y - F.col("py")
+    return (near.join(src.select("cx", "cy", "w", x.alias("px"), y.alias("py")), ["cx", "cy"])
+            .groupBy("latitude", "longitude")
+            .agg(F.sum(F.col("w") * F.exp((dx * dx + dy * dy) * F.lit(-1.0 / (2.0 * h * h)))).alias("s")))
+
+
 def density_at(locations: DataFrame, points: DataFrame, h: float = 0.008,
                tol: float = 1e-12, n_points: int | None = None) -> DataFrame:
     """Kernel density of ``points`` at every row of ``locations``.
@@ -284,18 +319,23 @@ def density_at(locations: DataFrame, points: DataFrame, h: float = 0.008,
     ``locations`` keeps all its columns and gains ``density``; rows with a
     NULL coordinate get NULL.  Kernels farther than the cutoff radius are
     dropped; the radius is chosen so that all dropped kernels together weigh
-    less than ``tol`` times one kernel's peak – relative error below ``tol``
-    at any crash position (which carries its own kernel), absolute error
-    below tol/(N·2πh²) anywhere.
+    less than ``tol`` times one kernel's peak.  Locations whose sum is below
+    a thousandth of that peak, so far from all points, are summed anew from
+    the points nearest to them.  The relative error stays below ``1000 tol``.
     """
     if n_points is None:
         n_points = points.count()
-    radius = cutoff_radius(h, n_points, tol)
     ok = (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
           & ~F.isnan("latitude") & ~F.isnan("longitude")
           & (F.abs(F.col("latitude")) < F.lit(float("inf")))
           & (F.abs(F.col("longitude")) < F.lit(float("inf"))))
-    sums = kernel_sums_at(locations.filter(ok), points, h, radius)
+    checkpoint_dir(points.sparkSession)
+    places = locations.filter(ok).select("latitude", "longitude").distinct()
+    sums = (places.join(kernel_sums_at(places, points, h, cutoff_radius(h, n_points, tol)),
+                        ["latitude", "longitude"], "left").checkpoint())
+    low = F.coalesce("s", F.lit(0.0)) < 1e-3
+    far = _sums_from_afar(sums.filter(low).drop("s"), points, h, math.log(max(n_points, 1) / tol))
+    sums = sums.filter(~low).unionByName(far)
     norm = float(max(n_points, 1)) * TWO_PI * h * h
     dens = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
                   F.coalesce(F.col("s"), F.lit(0.0)) / F.lit(norm))

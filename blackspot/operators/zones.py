@@ -9,10 +9,10 @@ points are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blackspot.functions.styles import zone_color
+from blackspot.functions.styles import severity_weight, zone_color
 from blackspot.params import KM_PER_DEGREE
 
 HALF_OPEN = "half_open"
@@ -125,6 +125,18 @@ def zone_counts_by_year(points: DataFrame, z: float = 0.01) -> DataFrame:
             .groupBy("zone_id", "year").agg(F.count(F.lit(1)).alias("crash_count")))
 
 
+def zone_severity(points: DataFrame, z: float = 0.01) -> DataFrame:
+    """Crashes per (zone, severity), with the zone's crashes and mean severity weight."""
+    frame = zone_frame(points, z, HALF_OPEN)
+    counts = (assign_zones(points.select("latitude", "longitude", "severity"), frame, z, HALF_OPEN)
+              .groupBy("zone_id", "severity").agg(F.count(F.lit(1)).alias("crash_count")))
+    zone = Window.partitionBy("zone_id")
+    total = F.sum("crash_count").over(zone)
+    weight = F.sum(F.col("crash_count") * severity_weight(F.col("severity"))).over(zone)
+    return counts.select("zone_id", "severity", "crash_count", total.alias("zone_crashes"),
+                         (weight / total).alias("severity_score"))
+
+
 def fixed_zone_counts(points: DataFrame, lat0: float, lon0: float,
                       z: float = 0.01) -> DataFrame:
     """Counts per zone of a grid fixed in advance (origin lat0, lon0)."""

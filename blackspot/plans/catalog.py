@@ -229,6 +229,10 @@ def zone_counts_by_year(spark, data_dir, z=0.01):
     return zones.zone_counts_by_year(box(spark, data_dir), z)
 
 
+def zone_severity(spark, data_dir, z=0.01):
+    return zones.zone_severity(box(spark, data_dir), z)
+
+
 # -------------------------------------------------------------- density
 
 def kde_grid(spark, data_dir):
@@ -356,6 +360,12 @@ def hotspots_by_year(spark, data_dir):
             .select("year", "cluster_id", "latitude", "longitude", "crash_count", "severity_score"))
 
 
+def hotspot_trend(spark, data_dir):
+    checkpoint_dir(spark)
+    lab = labelled(spark, data_dir).checkpoint()
+    return hot.hotspot_trend(lab, hot.hotspots(lab, P.min_samples, P))
+
+
 # ---------------------------------------------------------------- metrics
 
 def silhouette(spark, data_dir):

@@ -61,16 +61,27 @@ def load_point_tables(spark: SparkSession, data_dir: str, out_dir: str,
         _write(points_mod.quarantine_from_parsed(parsed), f"{out_dir}/point_quarantine")
     finally:
         parsed.unpersist()
+    write_current_points(clean, f"{out_dir}/current_points")
     box = points_mod.filter_years(points_mod.box_points(clean, params), s, e)
     return _write(box, f"{out_dir}/box_points"), s, e
 
 
+def write_current_points(batch: DataFrame, path: str, current: DataFrame | None = None) -> DataFrame:
+    """Merge a batch of clean rows into the current point table and write the
+    next one to ``path``, which must not be the current table's own.  Any
+    split into batches, and any repeated batch, gives the same table."""
+    merged = (points_mod.merge_corrections(batch.dropDuplicates(points_mod.LINE_KEY)) if current is None
+              else points_mod.upsert_corrections(current, batch))
+    return _write(merged, path)
+
+
 def analyse_points(points: DataFrame, out_dir: str, params: Params = DEFAULT,
                    with_hit_rate: bool = True) -> DataFrame:
     """Density surface, clusters, hotspots and the performance record of a
     box point table, all on full data; every table is written."""
     surface = _write(kde.kde_surface(points, params.bandwidth, params.grid_n, params.grid_padding),
                      f"{out_dir}/kde_surface")
+    _write(zones.zone_grid(points, params.zone_size), f"{out_dir}/zone_grid")
     labels = dbscan_mod.dbscan(points, params.eps, params.min_samples)
     labelled = _write(dbscan_mod.label_points(points, labels), f"{out_dir}/labelled_points")
     spots = _write(hot.hotspots(labelled, params.min_samples, params), f"{out_dir}/hotspots")
@@ -140,7 +151,7 @@ def report_metrics(spark: SparkSession, data_dir: str, out_dir: str,
     surface, sampled clustering, exact-density hit rate of all points, and
     silhouette; writes the metrics record and the report row as JSON."""
     t = Tables(spark, data_dir)
-    reports = reports_mod.load_reports(t.city_reports, t.crash_files, params)
+    reports = _write(reports_mod.load_reports(t.city_reports, t.crash_files, params), f"{out_dir}/reports")
     expanded = reports_mod.expand_reports(reports, params)
     pts = _write(points_mod.box_points(expanded, params), f"{out_dir}/report_points")
     key = ("file_id", "line_no", "i")
