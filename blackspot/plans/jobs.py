@@ -136,7 +136,7 @@ def quick_analysis(spark: SparkSession, data_dir: str, out_dir: str,
                       f"{out_dir}/labelled_points")
     _write(hot.hotspots(labelled, params.min_samples, params), f"{out_dir}/hotspots")
     cs = hot.cluster_summary(labelled).collect()[0]
-    sil = metrics.silhouette(labelled, metrics.STANDARD, n_queries=10000).collect()[0]["value"]
+    sil = metrics.silhouette(labelled, metrics.STANDARD).collect()[0]["value"]
     n_points = cs["n_points"]
     record = spark.createDataFrame(
         [(-1.0, float(sil), int(cs["n_clusters"]), (cs["n_noise"] / n_points) if n_points else 0.0,
@@ -164,7 +164,7 @@ def report_metrics(spark: SparkSession, data_dir: str, out_dir: str,
                       f"{out_dir}/labelled_points")
     n_points = pts.count()
     hit = metrics.hit_rate_exact(pts, surface, params.bandwidth, 20.0).collect()[0]
-    sil = metrics.silhouette(labelled, metrics.STANDARD, n_queries=10000, key=key).collect()[0]
+    sil = metrics.silhouette(labelled, metrics.STANDARD).collect()[0]
     years = pts.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).collect()[0]
     row = spark.createDataFrame(
         [(n_points, years["lo"], years["hi"], hit["hit_rate_pct"], hit["hits"], hit["threshold"],

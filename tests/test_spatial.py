@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import brute
 from blackspot.operators import dbscan as db
-from blackspot.operators import hotspots, kde, metrics, zones
+from blackspot.operators import hotspots, kde, metrics, separation, zones
 from blackspot.operators.sample import sample_exact
 
 EPS = 0.005
@@ -94,6 +94,37 @@ def test_silhouette_matches_brute_force(spark, variant):
     assert abs(got - s.mean()) < 1e-9
 
 
+def _dense_clusters(n):
+    """Made-up clusters: one wide, one very dense, small ones, a lone and a coincident one."""
+    rng = np.random.default_rng(3)
+    lat = np.r_[rng.normal(14.55, 0.05, n), rng.normal(14.60, 1e-4, n), rng.normal(14.8, 0.003, 40),
+                rng.normal(14.3, 0.003, 40), [14.9, 14.2, 14.2, 14.2]]
+    lon = np.r_[rng.normal(121.0, 0.05, n), rng.normal(121.02, 1e-4, n), rng.normal(121.1, 0.003, 40),
+                rng.normal(120.9, 0.003, 40), [121.2, 120.8, 120.8, 120.8]]
+    return lat, lon, np.repeat([0, 1, 2, 3, 4, 5], [n, n, 40, 40, 1, 3])
+
+
+@pytest.mark.parametrize("variant", [metrics.STANDARD, metrics.FORMULA])
+def test_silhouette_through_many_cell_levels(spark, monkeypatch, variant):
+    lat, lon, cluster = _dense_clusters(700)
+    lab = spark.createDataFrame([(1, i, float(x), float(y), int(c)) for i, (x, y, c) in
+                                 enumerate(zip(lat, lon, cluster))],
+                                "file_id long, line_no int, latitude double, longitude double, cluster int")
+    few = separation.cluster_distances
+    monkeypatch.setattr(separation, "cluster_distances", lambda df: few(df, near=60))
+    got = metrics.silhouette_points(lab, variant).orderBy("line_no").toPandas()
+    a, b, s = brute.silhouette(lat, lon, cluster, variant)
+    assert len(got) == len(lat)
+    for column, want in (("a", a), ("b", b), ("s", s)):
+        assert np.allclose(got[column], want, rtol=1e-6, atol=1e-7), column
+
+
+def test_silhouette_without_clusters(spark):
+    none = spark.createDataFrame([(1, 1, 14.5, 121.0, -1)],
+                                 "file_id long, line_no int, latitude double, longitude double, cluster int")
+    assert metrics.silhouette(none).collect()[0].asDict() == {"value": 0.0, "n_clusters": 0, "n_points": 0}
+
+
 def test_zone_counts_add_up(spark):
     lat, lon = _points(8)
     pts = _frame(spark, lat, lon)
