@@ -39,13 +39,15 @@ FURTHER_ORDERS = (0x51ED270B, 0x2545F491)
 def _frequent_counts(size: int):
     def run(batches):
         for batch in batches:
-            sets = list(hashing.shingle_sets(batch.column("text"), size))
-            tokens, counts = np.unique(np.concatenate([*sets, np.empty(0, np.int64)]),
-                                       return_counts=True)
-            often = counts >= FREQUENT_IN_BATCH
+            found = np.concatenate([np.empty(0, np.int64), *hashing.shingle_sets(batch.column("text"), size)])
+            found.sort()
+            # A token found n times equals the one ``more`` places on n - more times,
+            # so only frequent tokens are copied and counted.
+            more = FREQUENT_IN_BATCH - 1
+            tokens, counts = np.unique(found[more:][found[more:] == found[:len(found) - more]]
+                                       if len(found) > more else found[:0], return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens[often]), pa.array(counts[often].astype(np.int64))],
-                ["token", "n"])
+                [pa.array(tokens), pa.array(counts.astype(np.int64) + more)], ["token", "n"])
     return run
 
 
