@@ -122,10 +122,12 @@ def exact_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns kept."""
-    kept = (exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"),
-                                                     F.col("text_sha256").alias("_sha")).distinct())
-    own = docs.withColumn("_sha", F.sha2(normalised(), 256))
-    one = Window.partitionBy("doc_id", "_sha").orderBy("doc_id")
-    return (own.join(kept.withColumnRenamed("_sha", "_kept"),
-                     F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_kept")))
-            .withColumn("_n", F.row_number().over(one)).filter("_n = 1").select(*docs.columns))
+    def row(sha: str):
+        return F.concat_ws(" ", sha, F.col("doc_id").cast("string")).alias("_row")
+
+    kept = exact_copies(docs).filter("kept").select(row("text_sha256")).distinct()
+    own = docs.withColumn("_sha", F.sha2(normalised(), 256)).select(*docs.columns, row("_sha"))
+    # The join has dealt the rows by ``_row``, so the texts aren't shuffled again.
+    one = Window.partitionBy("_row").orderBy("_row")
+    return (own.join(kept, "_row").withColumn("_n", F.row_number().over(one)).filter("_n = 1")
+            .select(*docs.columns))
