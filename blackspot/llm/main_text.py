@@ -5,6 +5,8 @@ wrapper; every other page's block tree is aligned with it by simple tree
 matching.  A wrapper node whose text stays the same on nearly all pages is
 template, the others are slots.  A page's text is what stands in its slots,
 without slots that the template marks as menu, advert, footer or the like.
+An <article> or <main> is the whole text only where it holds most of the
+slots' text, or where a host has too few pages to tell its slots.
 The counts behind this cover all pages of a host.
 """
 
@@ -212,20 +214,31 @@ def _agreement(batches):
             ["host", "node", "pages", "same"])
 
 
-def page_text(page: str, wrapper: Node | None = None, template: frozenset = frozenset()) -> str:
-    """Text in the slots of a page; ``template`` numbers the wrapper's constant nodes."""
+def _main_part(kept: list[tuple[Node, str]]) -> list[str]:
+    """The texts inside <article> and <main> if they are most of the text, else all."""
+    inside, whole = [text for node, text in kept if node.article], [text for _, text in kept]
+    return inside if 2 * sum(map(len, inside)) > sum(map(len, whole)) else whole
+
+
+def page_text(page: str, wrapper: Node | None = None, template: frozenset | None = None) -> str:
+    """Text in the slots of a page; ``template`` numbers the wrapper's constant nodes.
+
+    Without a template, which isn't an empty one, marks alone tell the text.
+    """
     root, texts = parse(page)
     fixed = {b.number: a.texts for a, b in align(wrapper, root) if a.number in template} if template else {}
     kept = [(node, text) for node, text in texts if not node.aside and fixed.get(node.number) != node.texts]
-    inside = [text for node, text in kept if node.article]
-    return " ".join(inside or [text for _, text in kept])
+    if template is not None:
+        return " ".join(_main_part(kept))
+    return " ".join([text for node, text in kept if node.article] or [text for _, text in kept])
 
 
 def _extracted(batches):
     wrappers = _Wrappers()
     for batch in batches:
         columns = (batch.column(c).to_pylist() for c in ("html", "wrapper", "template"))
-        texts = [page_text(page or "", wrappers.tree(seed) if template else None, frozenset(template or ()))
+        texts = [page_text(page or "", wrappers.tree(seed) if template else None,
+                           None if template is None else frozenset(template))
                  for page, seed, template in zip(*columns)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
@@ -247,8 +260,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     agreed = (own.filter("html is not null").select("host", "html").join(seeds, "host")
               .mapInArrow(_agreement, "host string, node int, pages long, same long")
               .groupBy("host", "node").agg(F.sum("pages").alias("pages"), F.sum("same").alias("same"))
-              .filter((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= TEMPLATE_SHARE * F.col("pages")))
-              .groupBy("host").agg(F.collect_set("node").alias("template")))
-    wrappers = seeds.join(agreed, "host").checkpoint()
+              .filter(F.col("pages") >= LEAST_PAGES)
+              .groupBy("host").agg(F.collect_set(F.when(F.col("same") >= TEMPLATE_SHARE * F.col("pages"), F.col("node")))
+                                   .alias("template")))
+    # A host whose pages have no text in common has an empty template and needs no wrapper.
+    wrappers = (seeds.join(agreed, "host")
+                .select("host", F.when(F.size("template") > 0, F.col("wrapper")).alias("wrapper"), "template").checkpoint())
     return (own.join(wrappers, "host", "left").select("page_id", "html", "wrapper", "template")
             .mapInArrow(_extracted, "page_id long, text string, n_chars long"))

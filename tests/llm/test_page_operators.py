@@ -34,6 +34,17 @@ def test_constant_nodes_become_template(spark):
     assert main_text.main_texts(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_story_beside_article_cards_stays(spark):
+    story = "<div><p>Story {0} is long enough to outweigh the card</div><article>Card {0}</article>"
+    rows = [(i, f"http://{host}.example/{i}", f"<body>{top}{story.format(i)}")
+            for host, first, top in (("a", 0, "<div>Always here</div>"), ("b", 20, "")) for i in range(first, first + 15)]
+    rows += [(i, f"http://c.example/{i}", f"<div>Links {i}</div><article>A much longer article {i}</article>")
+             for i in range(40, 55)]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Story {i} is long enough to outweigh the card Card {i}" if i < 40
+                   else f"A much longer article {i}" for i in got}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(5, "http://b.example/", "same\r\n\r\nWARC/1.1\r\n"), (2, "http://a.example/x y", "same\r\n\r\nWARC/1.1\r\n"),
             (3, None, None), (4, "http://www.a.example/\r\nx", ""), (1, "http://a.example/", "é" * 9)]
