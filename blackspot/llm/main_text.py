@@ -35,20 +35,30 @@ _SILENT = "script|style|noscript|template|textarea|iframe|svg|head|title|select|
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt "
                     "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and names that mark menus, adverts, notices, forms and comments.
+#: Elements that hold the page or its text; their names tell what else the page has.
+_FRAME_TAGS = frozenset("html body main article".split())
+#: Elements and whole names that mark menus, adverts, notices, forms and comments.
 _ASIDE_TAGS = frozenset("nav footer aside form dialog menu button fieldset label header".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies "
     "consent gdpr notice notices alert newsletter subscribe subscription popup modal overlay nav navbar "
     "navigation menu breadcrumb breadcrumbs sidebar widget related recommended share sharing social comment "
     "comments disqus reply replies respond pagination pager toolbar login signup copyright contentinfo "
-    "complementary search dialog".split())
+    "complementary search dialog "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner-ad google-ad sponsored-content "
+    "sponsored-links promo-box cookie-banner cookie-bar cookie-consent cookie-notice cookie-popup newsletter-form "
+    "newsletter-signup subscribe-form main-menu main-nav main-navigation nav-links nav-menu post-navigation "
+    "posts-navigation site-menu site-nav site-navigation sub-menu top-menu top-nav widget-area related-articles "
+    "related-content related-posts recommended-articles recommended-posts share-bar share-buttons share-links "
+    "social-icons social-links social-media social-share comment-form comment-list comment-respond comments-area "
+    "comments-list comments-section post-comments disqus-thread page-navigation login-form search-form "
+    "search-box".split())
 _WHOLE_NAMES = frozenset("header footer masthead site-header site-footer page-header page-footer".split())
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<(/?)([a-z][^\s/>]*+)"
     r"((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z][^>]*+>|<[!?/][^>]*+>", re.I | re.S)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
@@ -66,15 +76,16 @@ class Node:
 def _set_apart(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in _ASIDE_TAGS and not (tag == "header" and inside_article):
         return True
-    if not attributes:
+    if not attributes or tag in ("html", "body"):
         return False
-    for groups in _NAMES.findall(attributes):
-        for name in "".join(groups).lower().split():
+    for groups in _NAMES.findall(attributes) if tag not in _FRAME_TAGS else ():
+        for name in "".join(groups).lower().replace("_", "-").split():
             if name in _WHOLE_NAMES and not inside_article:
                 return True
-            if not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)):
+            # Elements of a kind are often numbered: ad-2, comment-17.
+            if name.rstrip("-0123456789") in _ASIDE_NAMES:
                 return True
-    return bool(_HIDDEN.search(attributes))
+    return bool(_HIDDEN.search(_NAMES.sub("", attributes)))
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:

@@ -22,6 +22,14 @@ def test_page_text_leaves_out_marked_parts():
     assert main_text.page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_names_of_frames_and_parts_of_names_set_nothing_apart():
+    page = ("<html class='no-js cookies'><body class='single has-sidebar search'><div class='no-sidebar'>"
+            "<article class='post comments comments-open x hidden y'><p>Story<p class='ad-free lead'>goes on</p>"
+            "<div class='x comment_list'>z</div><div id='ad-2'>z</div><div hidden>z</div></article></div>")
+    assert main_text.page_text(page) == "Story goes on"
+    assert main_text.page_text("<main class='ad'>a</main><article hidden>b</article>") == "a"
+
+
 def test_constant_nodes_become_template(spark):
     rows = [(i, f"http://h.example/{i}", f"<body><div>Always here</div><div><p>Story {i}<p>More {i}</div><div>End</div>")
             for i in range(15)]
