@@ -7,14 +7,15 @@ template, the others are slots.  A page's text is what stands in its slots,
 without slots that the template marks as menu, advert, footer or the like.
 An <article> or <main> is the whole text only where it holds most of the
 slots' text, or where a host has too few pages to tell its slots.
-The counts behind this cover all pages of a host.
+The counts behind this cover all pages of a host, each distinct text once, as
+copies of one article would else make its paragraphs template.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
-from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from blackspot.session import checkpoint_dir
 
-#: Pages, besides the wrapper, that must agree before a text counts as template,
+#: Pages with distinct texts, besides the wrapper, that must agree before a text counts as template,
 #: and the share of them that has the same text there.
 LEAST_PAGES = 10
 TEMPLATE_SHARE = 0.9
@@ -197,38 +198,49 @@ class _Wrappers:
 
     def __init__(self):
         self.trees: dict[str, Node] = {}
+        self.keys: dict[str, bytes] = {}
 
     def tree(self, page: str) -> Node:
         if page not in self.trees:
             if len(self.trees) > 500:
                 self.trees.clear()
-            self.trees[page] = parse(page)[0]
+                self.keys.clear()
+            self.trees[page], texts = parse(page)
+            self.keys[page] = _text_key(texts)
         return self.trees[page]
 
 
+def _main_part(kept: list[tuple[Node, str]]) -> list[str]:
+    """The texts inside <article> and <main> if they are most of the text, else all."""
+    inside, whole = [text for node, text in kept if node.article], [text for _, text in kept]
+    return inside if 2 * sum(map(len, inside)) > sum(map(len, whole)) else whole
+
+
+def _text_key(texts: list[tuple[Node, str]]) -> bytes:
+    """Equal for pages with the same text, whatever their marked parts say."""
+    text = "\n".join([text for node, text in texts if not node.aside])
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest()
+
+
 def _agreement(batches):
-    """For each host and wrapper node: pages aligned there, and with equal text."""
+    """For each page with another text than its host's wrapper: a key of the text, and the
+    aligned wrapper nodes as twice their number, plus 1 if they have equal text."""
     wrappers = _Wrappers()
     for batch in batches:
-        counts: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
+        hosts, keys, nodes = [], [], []
         for host, page, seed in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "wrapper"))):
-            if page != seed:
-                for own, other in align(wrappers.tree(seed), parse(page)[0]):
-                    if own.texts:
-                        count = counts[host, own.number]
-                        count[0] += 1
-                        count[1] += own.texts == other.texts
-        keys, values = list(counts), list(counts.values())
+            if page == seed:
+                continue
+            (root, texts), wrapper = parse(page), wrappers.tree(seed)
+            key = _text_key(texts)
+            if key != wrappers.keys[seed]:
+                hosts.append(host)
+                keys.append(key)
+                nodes.append(sorted(2 * own.number + (own.texts == other.texts)
+                                    for own, other in align(wrapper, root) if own.texts))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()),
-             pa.array([v[0] for v in values], pa.int64()), pa.array([v[1] for v in values], pa.int64())],
-            ["host", "node", "pages", "same"])
-
-
-def _main_part(kept: list[tuple[Node, str]]) -> list[str]:
-    """The texts inside <article> and <main> if they are most of the text, else all."""
-    inside, whole = [text for node, text in kept if node.article], [text for _, text in kept]
-    return inside if 2 * sum(map(len, inside)) > sum(map(len, whole)) else whole
+            [pa.array(hosts, pa.string()), pa.array(keys, pa.binary()), pa.array(nodes, pa.list_(pa.int32()))],
+            ["host", "key", "nodes"])
 
 
 def page_text(page: str, wrapper: Node | None = None, template: frozenset | None = None) -> str:
@@ -269,8 +281,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     seeds = (own.filter("html is not null").groupBy("host")
              .agg(F.min_by("html", F.struct(F.xxhash64("page_id"), "page_id")).alias("wrapper")).checkpoint())
     agreed = (own.filter("html is not null").select("host", "html").join(seeds, "host")
-              .mapInArrow(_agreement, "host string, node int, pages long, same long")
-              .groupBy("host", "node").agg(F.sum("pages").alias("pages"), F.sum("same").alias("same"))
+              .mapInArrow(_agreement, "host string, key binary, nodes array<int>")
+              .groupBy("host", "key").agg(F.min("nodes").alias("nodes")).select("host", F.explode("nodes").alias("at"))
+              .groupBy("host", F.shiftright("at", 1).alias("node"))
+              .agg(F.count("*").alias("pages"), F.sum(F.col("at") % 2).alias("same"))
               .filter(F.col("pages") >= LEAST_PAGES)
               .groupBy("host").agg(F.collect_set(F.when(F.col("same") >= TEMPLATE_SHARE * F.col("pages"), F.col("node")))
                                    .alias("template")))

@@ -53,6 +53,15 @@ def test_story_beside_article_cards_stays(spark):
                    else f"A much longer article {i}" for i in got}
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    # Made-up host: 180 copies that differ in an advert and a counter, and 20 other pages.
+    page = "<body><div>Always here</div><div class=ad>Buy {0}</div><script>n({0})</script><div><p>{1}<p>{2}</div>"
+    rows = [(i, f"http://h.example/{i}", page.format(i, *(("Copied", "article") if i < 180 else (f"Own {i}", f"end {i}"))))
+            for i in range(200)]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: "Copied article" if i < 180 else f"Own {i} end {i}" for i in range(200)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(5, "http://b.example/", "same\r\n\r\nWARC/1.1\r\n"), (2, "http://a.example/x y", "same\r\n\r\nWARC/1.1\r\n"),
             (3, None, None), (4, "http://www.a.example/\r\nx", ""), (1, "http://a.example/", "é" * 9)]
