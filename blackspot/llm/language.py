@@ -4,7 +4,7 @@ The network reads bytes.  One gated unit runs forwards and one backwards over
 every text; their states label each position with a language, and a
 document's probabilities are the mean over all its positions.  Training is
 back-propagation through time with Adam in NumPy, on a bounded sample of
-labelled texts.  Long texts are read in segments, all of them.
+each language's texts.  Long texts are read in segments, all of them.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from blackspot.llm.hashing import text_buffers
 
-#: Labelled documents that the network learns from, at most.
-TRAINING_DOCUMENTS = 3_000
+#: Labelled documents of each language that the network learns from, about; all of a rarer language.
+TRAINING_DOCUMENTS = 1_000
 #: Bytes that a state runs over before it starts anew.
 SEGMENT = 64
 #: Segments labelled at once.
@@ -143,32 +143,41 @@ class ByteTagger:
         return total / np.maximum(length, 1)[:, None]
 
 
+def _segments(batches, seed: int):
+    """One to eight segments of each text, drawn by its id, with their language."""
+    for batch in batches:
+        langs, segments = [], []
+        for number, text, lang in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lang"))):
+            data = text.encode()
+            padded = data.ljust(SEGMENT)
+            rng = np.random.default_rng([seed, number % 2 ** 64])
+            for at in rng.integers(0, len(padded) - SEGMENT + 1, 1 + min(7, len(data) // SEGMENT)):
+                segments.append(padded[at:at + SEGMENT])
+                langs.append(lang)
+        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(segments, pa.binary())],
+                                         ["lang", "segment"])
+
+
 def train_tagger(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, seed: int = 3) -> ByteTagger | None:
-    """Tagger for the labels of ``labelled`` (doc_id, text, lang).
+    """Tagger for all labels of ``labelled`` (doc_id, text, lang).
 
-    Learns from ``documents`` rows at most, those with the smallest hash of
-    their id.  None if no row has text and label.
+    Learns from about ``documents`` rows of each language, those with the
+    smallest hash of their id, and from all rows of a language that has fewer.
+    None if no row has text and label.
     """
-    ids = (labelled.filter("lang is not null and text is not null").select("doc_id")
-           .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(documents).distinct())
-    # The sample is bounded by ``documents``, so its ids can go to every task.
-    rows = (labelled.join(F.broadcast(ids), "doc_id").filter("lang is not null and text is not null")
-            .select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "text"]))
-    labels = sorted(set(rows["lang"]))
-    rng = np.random.default_rng(seed)
-    segments, target = [], []
-    for text, lang in zip(rows["text"], rows["lang"]):
-        data = np.frombuffer(text.encode(), np.uint8)
-        if len(data):
-            padded = np.concatenate([data, np.full(max(0, SEGMENT - len(data)), 32, np.uint8)])
-            for at in rng.integers(0, len(padded) - SEGMENT + 1, 1 + min(7, len(data) // SEGMENT)):
-                segments.append(padded[at:at + SEGMENT])
-                target.append(labels.index(lang))
-    if not segments:
+    known = labelled.filter("doc_id is not null and lang is not null and text <> ''").select("doc_id", "text", "lang")
+    # A row for each language, so it can go to every task.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")))
+    share = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    rows = (known.join(sizes, "lang").filter(share * F.col("size") < documents).select("doc_id", "text", "lang")
+            .mapInArrow(lambda batches: _segments(batches, seed), "lang string, segment binary")
+            .toPandas().sort_values(["lang", "segment"]))
+    if rows.empty:
         return None
-    tagger = ByteTagger(labels)
+    labels, target = np.unique(rows["lang"].to_numpy(str), return_inverse=True)
+    tagger = ByteTagger(labels.tolist())
     if len(labels) > 1:
-        tagger.train(np.array(segments), np.array(target))
+        tagger.train(np.frombuffer(b"".join(rows["segment"]), np.uint8).reshape(-1, SEGMENT), target)
     return tagger
 
 

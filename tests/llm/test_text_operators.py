@@ -155,6 +155,16 @@ def test_language_on_held_out_documents(spark, small_dir, empty):
     assert language.identify(odd, None).count() == 3
 
 
+def test_rare_language_is_learned(spark):
+    # Made-up texts: 5 of 20,000 are in a second alphabet.
+    docs = spark.range(20_000).selectExpr(
+        "id as doc_id", "if(id % 4000 = 7, 'жук дом лес сад', 'some plain words') as text", "if(id % 4000 = 7, 'ru', 'en') as lang")
+    tagger = language.train_tagger(docs)
+    assert tagger.labels == ["en", "ru"]
+    got = language.identify(docs.filter("doc_id < 10"), tagger).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: "ru" if i == 7 else "en" for i in range(10)}
+
+
 def test_toxicity_lexicon_and_context():
     # Made-up training texts: one harmful word, in many contexts.
     rng = random.Random(3)
