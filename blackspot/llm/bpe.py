@@ -21,6 +21,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 VOCABULARY = "word_bpe_49k.json"
@@ -73,9 +74,10 @@ class WordEncoder:
         self.left: dict[str, list[tuple[str, int]]] = {}
         self.right: dict[str, list[tuple[str, int]]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
-        # Ids (little-endian, 32 bits) and tokens of the words and blocks seen.
+        token = {number: token for token, number in [*self.ids.items(), *self.special.items()]}
+        self.token = pa.array([token.get(k) for k in range(max(token) + 1)], pa.large_string())
+        # Ids (little-endian, 32 bits) of the words and blocks seen.
         self.packed: dict[str, bytes] = {}
-        self.spelled: dict[str, str] = {}
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges in order of rank, leftmost first."""
@@ -161,8 +163,7 @@ class WordEncoder:
         path, last, ids, size = "", [""], self.ids, len(self.end)
         for text, word in spelled:
             if text in self.final:
-                token = self.final[text]
-                self.packed[word], self.spelled[word] = struct.pack("<I", ids[token]), token
+                self.packed[word] = struct.pack("<I", ids[self.final[text]])
                 continue
             same = len(commonprefix((path, text)))
             del last[same + 1:]
@@ -177,7 +178,6 @@ class WordEncoder:
                 at -= len(last[at])
             tokens.reverse()
             self.packed[word] = struct.pack(f"<{len(tokens)}I", *[ids[t] for t in tokens])
-            self.spelled[word] = " ".join(tokens)
 
     def _blocks(self, text: str) -> list[str]:
         """Parts of a text that are encoded on their own: special tokens, and
@@ -194,23 +194,30 @@ class WordEncoder:
         return out
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        """(ids as little-endian 32-bit integers, decoded text) of each text."""
-        packed, spelled = self.packed, self.spelled
+        """(ids as little-endian 32-bit integers, text that they decode to) of each text."""
+        packed = self.packed
         if len(packed) > REMEMBERED_WORDS:
             packed.clear()
-            spelled.clear()
             self.apart.clear()
         for token, number in self.special.items():
-            packed[token], spelled[token] = struct.pack("<I", number), token
+            packed[token] = struct.pack("<I", number)
         blocks = [self._blocks(text) for text in texts]
         new = {b: self.pieces.findall(b) for b in set().union(*blocks).difference(packed)}
         self.learn(set(chain.from_iterable(new.values())).difference(packed))
         for block, words in new.items():
             if words != [block]:
                 packed[block] = b"".join([packed[w] for w in words])
-                spelled[block] = " ".join([spelled[w] for w in words])
-        return [(b"".join(map(packed.__getitem__, own)), " ".join(map(spelled.__getitem__, own)))
-                for own in blocks]
+        joined = [b"".join(map(packed.__getitem__, own)) for own in blocks]
+        return list(zip(joined, self.decode(joined)))
+
+    def decode(self, packed: list[bytes]) -> list[str]:
+        """Texts of token ids (little-endian 32-bit integers), with a blank between tokens."""
+        bounds = np.cumsum([0, *map(len, packed)]) // 4
+        tokens = self.token.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+        if tokens.null_count:
+            raise ValueError("the vocabulary lacks some of the token ids")
+        own = pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), tokens)
+        return pc.binary_join(own, pa.scalar(" ", pa.large_string())).to_pylist()
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -255,3 +262,17 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, digests: bo
     kinds = ("ids_sha256 string, decoded_sha256 string" if digests
              else "ids array<int>, decoded string")
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_tokens long, {kinds}")
+
+
+def decode_documents(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """doc_id and decoded text of every row of ``tokens`` (doc_id, ids); null ids give an empty text."""
+    file = read_vocabulary(vocabulary)
+
+    def run(batches):
+        own = encoder(file)
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            texts = own.decode([np.array(ids or (), "<u4").tobytes() for ids in batch.column("ids").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())],
+                                             ["doc_id", "decoded"])
+
+    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, decoded string")

@@ -142,6 +142,10 @@ def test_tokens_match_the_tokenizers_library(docs, rows, empty):
     got = {r.doc_id: r for r in bpe.encode_documents(docs).collect()}
     assert all(len(got[i].ids) == got[i].n_tokens == len(own[i][0]) // 4 for i in got)
     assert bpe.encode_documents(empty).count() == 0
+    back = bpe.decode_documents(bpe.encode_documents(docs).select("doc_id", "ids"))
+    assert {r.doc_id: r.decoded for r in back.collect()} == {i: r.decoded for i, r in got.items()}
+    assert bpe.encoder(bpe.read_vocabulary()).decode([np.array([5, 300], "<u4").tobytes()]) \
+        == [whole.decode([5, 300], skip_special_tokens=False)]
 
 
 def test_language_on_held_out_documents(spark, small_dir, empty):
