@@ -43,12 +43,13 @@ def _document_counts(texts: list[str]) -> Counter:
     for text in texts:
         words = set(_WORD.findall(text.lower()))
         counts.update({w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), 24) + 1)}
-                      | {w + "$" for w in words if len(w) >= SHORTEST_STEM})
+                      | {w + "$" for w in words})
     return counts
 
 
 def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, bool]:
     """Terms of the lexicon; True marks a stem, which any ending may follow.
+    Words shorter than a stem are terms as a whole.
 
     A term needs evidence: twice its log likelihood ratio must outweigh the
     number of terms looked at.  For that its uses in toxic documents count
@@ -66,17 +67,18 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, bool]:
         gain = a * np.log(a / ((a + b) * share)) + (b * np.log(b / ((a + b) * (1 - share))) if b else 0)
         return 2 * gain >= needed
 
-    likely = {t for t in bad if t[-1] != "$" and telling(t, bad[t])}
+    likely = {t for t in bad if (t[-1] != "$" or len(t) <= SHORTEST_STEM) and telling(t, bad[t])}
     before: dict[str, set[str]] = {t: set() for t in likely}
     for text in toxic:
         words = ["", *_WORD.findall(text.lower())]
         for last, word in zip(words, words[1:]):
-            for n in range(SHORTEST_STEM, len(word) + 1):
-                if word[:n] in before:
-                    before[word[:n]].add(last)
+            for term in [word[:n] for n in range(SHORTEST_STEM, len(word) + 1)] or [word + "$"]:
+                if term in before:
+                    before[term].add(last)
     strong = {t for t in likely if telling(t, min(bad[t], len(before[t])))}
 
-    found: dict[str, bool] = {}
+    found = {t[:-1]: False for t in strong if t[-1] == "$"}
+    strong = {t for t in strong if t[-1] != "$"}
     letters = {t[-1] for t in strong}
     for term in sorted(strong, key=lambda t: (len(t), t)):
         if term[:-1] in strong:
@@ -92,7 +94,7 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, bool]:
 
 
 class Lexicon:
-    """Finds terms in words, exactly or within one edit."""
+    """Finds terms in words, exactly or within one edit; a swap of neighbouring letters is one."""
 
     def __init__(self, terms: dict[str, bool]):
         self.next: list[dict[str, int]] = [{}]
@@ -115,23 +117,24 @@ class Lexicon:
         self.members: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
         self.accepts: list[tuple[int, int]] = []
-        self.start = self._state({(0, 0)})
+        self.start = self._state({(0, 0, "")})
 
-    def _state(self, members: set[tuple[int, int]]) -> int:
-        """Number of the joint state; members are (trie node, edits made)."""
+    def _state(self, members: set[tuple[int, int, str]]) -> int:
+        """Number of the joint state; members are (trie node, edits made, letter
+        that must come next to end a swap)."""
         todo = list(members)
         while todo:  # a letter of the term may be missing in the word
-            node, edits = todo.pop()
-            for child in self.next[node].values():
-                if edits < self.most[child] and (child, edits + 1) not in members:
-                    members.add((child, edits + 1))
-                    todo.append((child, edits + 1))
+            node, edits, due = todo.pop()
+            for child in self.next[node].values() if not due else ():
+                if edits < self.most[child] and (child, edits + 1, "") not in members:
+                    members.add((child, edits + 1, ""))
+                    todo.append((child, edits + 1, ""))
         key = frozenset(members)
         if key not in self.states:
             self.states[key] = len(self.members)
             self.members.append(key)
             self.moves.append({})
-            ends = [(self.ends[n][0], e) for n, e in key if self.ends[n] and e <= self.ends[n][1]]
+            ends = [(self.ends[n][0], e) for n, e, due in key if not due and self.ends[n] and e <= self.ends[n][1]]
             none = 9
             self.accepts.append((min([e for _, e in ends], default=none),
                                  min([e for stem, e in ends if stem], default=none)))
@@ -139,13 +142,21 @@ class Lexicon:
 
     def _move(self, state: int, letter: str) -> int:
         after = set()
-        for node, edits in self.members[state]:
+        for node, edits, due in self.members[state]:
+            if due:
+                if letter == due:
+                    after.add((node, edits, ""))
+                continue
             if letter in self.next[node]:
-                after.add((self.next[node][letter], edits))
+                after.add((self.next[node][letter], edits, ""))
             if edits < self.most[node]:
-                after.add((node, edits + 1))
-                after.update((child, edits + 1) for child in self.next[node].values()
-                             if edits < self.most[child])
+                after.add((node, edits + 1, ""))
+                for other, child in self.next[node].items():
+                    if edits < self.most[child]:
+                        after.add((child, edits + 1, ""))
+                    swapped = self.next[child].get(letter)
+                    if swapped is not None and edits < self.most[swapped]:
+                        after.add((swapped, edits + 1, other))
         self.moves[state][letter] = self._state(after) if after else -1
         return self.moves[state][letter]
 

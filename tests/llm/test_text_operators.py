@@ -181,3 +181,13 @@ def test_toxicity_lexicon_and_context():
     abuse, quoted, clean = scorer.scores(["you grumbold", 'he said "grumbold" again', "fine words"])
     assert abuse > 0.7 > quoted > clean
     assert toxicity.learn_terms([], plain) == {}
+
+
+def test_toxicity_of_short_words_and_swapped_letters():
+    # Made-up training texts with a harmful word of three letters.
+    rng = random.Random(5)
+    plain = [" ".join("".join(rng.choices("aeioulmnrst", k=5)) for _ in range(20)) for _ in range(240)]
+    assert toxicity.learn_terms([t.replace(" ", " zug ", 2) for t in plain[:80]], plain[80:]) == {"zug": False}
+    lexicon = toxicity.Lexicon({"grumbold": False, "snorkel": True, "zug": False})
+    assert [lexicon.edits(w) for w in ("zug", "zgu", "zugs", "rgumbold", "grubmold", "grumbodl", "grubmodl", "snokrels")] \
+        == [0, None, None, 1, 1, 1, None, 1]
