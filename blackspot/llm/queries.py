@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackspot.llm import (bpe, exact_dedup, language, line_dedup, main_text, mixing, neighbours, shingle_join,
-                           toxicity, warc)
+from blackspot.llm import (bpe, exact_dedup, importance, language, line_dedup, main_text, mixing, neighbours, packing,
+                           shingle_join, toxicity, warc)
 from blackspot.session import checkpoint_dir
 from blackspot.sources.tables import read_table
 
@@ -81,3 +81,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix by source weights takes of every document."""
     return mixing.balanced_mix(read_table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by their likeness to the benchmark texts."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2,048."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), digests=True)
