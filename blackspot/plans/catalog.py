@@ -504,6 +504,19 @@ def map_layers_export(spark, data_dir):
     return jobs.export_map_layers(spark, data_dir, output_dir(spark, "map-layers"))
 
 
+def export_yearly_csv(spark, data_dir):
+    return jobs.export_yearly_csv(clean(spark, data_dir), output_dir(spark, "yearly-csv"))
+
+
+def map_tiles(spark, data_dir):
+    return jobs.export_map_tiles(box(spark, data_dir), output_dir(spark, "map-tiles"))
+
+
+def site_neighbors(spark, data_dir):
+    return jobs.site_incidents(Tables(spark, data_dir).query_sites, box(spark, data_dir),
+                               output_dir(spark, "site-incidents"), P)
+
+
 def _ingested(spark, data_dir):
     out = output_dir(spark, "stream")
     t = Tables(spark, data_dir)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blackspot.operators import dbscan as dbscan_mod
-from blackspot.operators import features, kde, metrics, zones
+from blackspot.operators import features, kde, metrics, site_radius, tiles, zones
 from blackspot.operators import hotspots as hot
 from blackspot.operators.sample import sample_exact
 from blackspot.params import DEFAULT, Params
+from blackspot.sources import csv_export
 from blackspot.sources import files as files_mod
 from blackspot.sources import points as points_mod
 from blackspot.sources import reports as reports_mod
@@ -202,3 +203,22 @@ def export_map_layers(spark: SparkSession, data_dir: str, out_dir: str,
             written.append((start, end, name, spark.read.text(path).count(), path))
     return spark.createDataFrame(written, "start_year int, end_year int, layer string, "
                                           "rows long, path string")
+
+
+def export_yearly_csv(points: DataFrame, out_dir: str) -> DataFrame:
+    """Write clean points as yearly CSV files and count the lines read back from them."""
+    csv_export.write_yearly_csv(points, out_dir)
+    return csv_export.lines_by_year(csv_export.read_yearly_csv(points.sparkSession, out_dir))
+
+
+def export_map_tiles(points: DataFrame, out_dir: str) -> DataFrame:
+    """Write the map tiles of all box points as a table and as map features."""
+    cells = _write(tiles.map_tiles(points), f"{out_dir}/cells")
+    tiles.write_tiles(cells, f"{out_dir}/tiles")
+    return cells
+
+
+def site_incidents(sites: DataFrame, points: DataFrame, out_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Write the incident list of the query sites and return every site's counts."""
+    pairs = _write(site_radius.near_pairs(sites, points, params.bandwidth), f"{out_dir}/incidents")
+    return site_radius.site_counts(sites, pairs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,12 +66,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A folder for job outputs: ``spark.blackspot.output.dir``/name.
 
-    Without the setting, a local session gets a fresh private folder per
-    call; a cluster session must name a shared folder.
+    Without the setting each call gets a fresh folder, below the shared
+    checkpoint folder if the session names one; a session within one process
+    may use a private temporary folder.
     """
     base = spark.conf.get("spark.blackspot.output.dir", None)
     if base:
         return base.rstrip("/") + "/" + name
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    if spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
         raise RuntimeError("spark.blackspot.output.dir must name a shared folder on a cluster")
     return tempfile.mkdtemp(prefix=f"blackspot-{name}-")
