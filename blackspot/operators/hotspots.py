@@ -9,6 +9,8 @@ from blackspot.functions.styles import severity_weight
 from blackspot.operators import dbscan as dbscan_mod
 from blackspot.operators.sample import sample_exact
 from blackspot.params import DEFAULT, Params
+from blackspot.session import checkpoint_dir
+from blackspot.sources.reports import city_key
 
 
 def hotspots(labelled: DataFrame, min_size: int = 5, params: Params = DEFAULT,
@@ -94,3 +96,50 @@ def hotspot_trend(labelled: DataFrame, spots: DataFrame) -> DataFrame:
     # Every hotspot has a row for every year, so this product is the result itself.
     return (spots.select("cluster_id").crossJoin(years).join(own, ["cluster_id", "year"], "left")
             .select("cluster_id", "year", count.alias("crash_count"), (count / F.col("in_year")).alias("year_share")))
+
+
+def nearest_sites(places: DataFrame, sites: DataFrame, key: str, reach: float = 0.01) -> DataFrame:
+    """(key, site_id, site_name, site_distance) of the site nearest to each place,
+    however far; ties go to the smaller site_id.
+
+    Sites within ``reach`` are looked up in the cells around a place.  Places
+    without any look again four times as far, until each has found one.  Sites
+    without a finite position are left out; without sites there are no rows.
+    """
+    checkpoint_dir(places.sparkSession)
+    ends = [F.col(c) for c in ("latitude", "longitude")]
+    usable = sites.filter((F.abs(ends[0]) < float("inf")) & (F.abs(ends[1]) < float("inf"))).select(
+        "site_id", "site_name", ends[0].alias("site_lat"), ends[1].alias("site_lon")).checkpoint()
+    left = places.select(key, "latitude", "longitude").checkpoint()
+    found = None
+    while found is None or not (left.isEmpty() or usable.isEmpty()):
+        around = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
+                                     for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("o")
+        asked = left.select("*", around).select(
+            key, *ends, (F.floor(ends[0] / reach) + F.col("o.i")).alias("ci"), (F.floor(ends[1] / reach) + F.col("o.j")).alias("cj"))
+        there = usable.select("*", F.floor(F.col("site_lat") / reach).alias("ci"), F.floor(F.col("site_lon") / reach).alias("cj"))
+        distance = F.sqrt(F.pow(ends[0] - F.col("site_lat"), 2) + F.pow(ends[1] - F.col("site_lon"), 2))
+        best = (asked.join(there, ["ci", "cj"]).withColumn("site_distance", distance)
+                .filter(F.col("site_distance") <= reach)
+                .groupBy(key).agg(F.min(F.struct("site_distance", "site_id", "site_name")).alias("b"))
+                .select(key, "b.site_id", "b.site_name", "b.site_distance").checkpoint())
+        found = best if found is None else found.unionByName(best)
+        left = left.join(best, key, "left_anti").checkpoint()
+        reach *= 4
+    return found
+
+
+def hotspot_places(labelled: DataFrame, spots: DataFrame, cities: DataFrame, sites: DataFrame) -> DataFrame:
+    """City and nearest site of every hotspot.
+
+    The city is the one that most of the hotspot's points name (ties: the smaller
+    city_id), with the number of these points; null and 0 if none names a city.
+    """
+    known = cities.select("city_id", "city_name", city_key(F.col("city_name")).alias("named"))
+    named = (labelled.groupBy(F.col("cluster").alias("cluster_id"), city_key(F.col("city")).alias("named"))
+             .agg(F.count(F.lit(1)).alias("n")).join(known, "named").groupBy("cluster_id")
+             .agg(F.min(F.struct((-F.col("n")).alias("less"), "city_id", "city_name")).alias("b")))
+    return (spots.select("cluster_id").join(named, "cluster_id", "left")
+            .join(nearest_sites(spots, sites, "cluster_id"), "cluster_id", "left")
+            .select("cluster_id", "b.city_id", "b.city_name", F.coalesce(-F.col("b.less"), F.lit(0)).alias("city_crashes"),
+                    "site_id", "site_name", "site_distance"))

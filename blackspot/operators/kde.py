@@ -361,14 +361,14 @@ def cell_of_grid(points: DataFrame, frame: DataFrame, n: int) -> DataFrame:
 NODES = 14
 
 
-def _cell_nodes(low: float, high: float, h: float) -> np.ndarray:
+def cell_nodes(low: float, high: float, h: float) -> np.ndarray:
     """Chebyshev nodes of the cells from ``low`` to ``high``: (cell, node)."""
     cells = int(math.floor((high - low) / h)) + 1
     unit = np.cos((2 * np.arange(NODES) + 1) * math.pi / (2 * NODES))
     return low + (np.arange(cells)[:, None] + 0.5 + unit / 2) * h
 
 
-def _node_weights(x: np.ndarray, low: float, h: float) -> tuple[np.ndarray, np.ndarray]:
+def node_weights(x: np.ndarray, low: float, h: float) -> tuple[np.ndarray, np.ndarray]:
     """Cell of each coordinate and its interpolation weight for each node."""
     cell = np.floor((x - low) / h).astype(np.int64)
     at = 2 * ((x - low) / h - cell) - 1
@@ -392,7 +392,7 @@ def density_within(locations: DataFrame, points: DataFrame, h: float = 0.008) ->
     n = points.count()
     if extent[0] is None or not n:
         return locations.withColumn("density", F.lit(None).cast("double"))
-    lat, lon = _cell_nodes(extent[0], extent[1], h), _cell_nodes(extent[2], extent[3], h)
+    lat, lon = cell_nodes(extent[0], extent[1], h), cell_nodes(extent[2], extent[3], h)
     inv = 1.0 / (2.0 * h * h)
 
     def partial(batches):
@@ -414,8 +414,8 @@ def density_within(locations: DataFrame, points: DataFrame, h: float = 0.008) ->
 
     @F.pandas_udf("double")
     def interpolated(latitude: pd.Series, longitude: pd.Series) -> pd.Series:
-        i, u = _node_weights(latitude.to_numpy(), extent[0], h)
-        j, v = _node_weights(longitude.to_numpy(), extent[2], h)
+        i, u = node_weights(latitude.to_numpy(), extent[0], h)
+        j, v = node_weights(longitude.to_numpy(), extent[2], h)
         return pd.Series(np.einsum("pab,pa,pb->p", table[i, j], u, v, optimize=True))
 
     return locations.withColumn("density", interpolated("latitude", "longitude"))

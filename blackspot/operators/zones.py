@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blackspot.functions.styles import severity_weight, zone_color
 from blackspot.params import KM_PER_DEGREE
+from blackspot.session import checkpoint_dir
 
 HALF_OPEN = "half_open"
 INTERIOR = "interior"
@@ -137,6 +138,47 @@ def zone_severity(points: DataFrame, z: float = 0.01) -> DataFrame:
                          (weight / total).alias("severity_score"))
 
 
+def significant_zones(points: DataFrame, z: float = 0.01, critical: float = 1.96) -> DataFrame:
+    """Every zone with the crashes of the 3 × 3 zones around it and their
+    Getis-Ord Gi* statistic: how many standard deviations they lie above what
+    the mean of all zones would put there.
+
+    A zone at the grid's border has fewer neighbours.  The statistic is null where
+    it is undefined: all zones hold the same count, or the block is the whole grid.
+    Only zones with crashes are copied to their neighbours.
+    """
+    checkpoint_dir(points.sparkSession)
+    frame = zone_frame(points, z, HALF_OPEN)
+    counts = (assign_zones(points.select("latitude", "longitude"), frame, z, HALF_OPEN)
+              .groupBy("i", "j", "n_lat", "n_lon").agg(F.count(F.lit(1)).alias("crash_count")).checkpoint())
+    # Each axis adds up on its own: first three zones in a row, then three rows.
+    local = counts.withColumnRenamed("crash_count", "local_count")
+    for axis in ("i", "j"):
+        other = "j" if axis == "i" else "i"
+        near = F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)).alias(axis)
+        local = (local.select(near, other, "local_count").groupBy("i", "j")
+                 .agg(F.sum("local_count").alias("local_count")))
+    grid = counts.select("n_lat", "n_lon").limit(1)
+    cells = (grid.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lat") - 1)).alias("i"))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lon") - 1)).alias("j"))
+             .join(counts.drop("n_lat", "n_lon"), ["i", "j"], "left").join(local, ["i", "j"], "left")
+             .na.fill(0, ["crash_count", "local_count"]))
+    overall = cells.agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("crash_count").alias("m"),
+                        F.stddev_pop("crash_count").alias("s"))
+
+    def beside(axis: str, size: str):
+        """Zones of the block along one axis."""
+        return F.least(F.col(axis) + 1, F.col(size) - 1) - F.greatest(F.col(axis) - 1, F.lit(0)) + 1
+
+    n, k = F.col("n"), (beside("i", "n_lat") * beside("j", "n_lon")).cast("double")
+    scale = F.col("s") * F.sqrt(F.when(n > 1, (n * k - k * k) / (n - 1)))
+    gi = F.when(scale > 0, (F.col("local_count") - k * F.col("m")) / scale)
+    return cells.crossJoin(F.broadcast(overall)).select(
+        (F.col("i") * F.col("n_lon") + F.col("j")).alias("zone_id"), F.col("crash_count").cast("long").alias("crash_count"),
+        F.col("local_count").cast("long").alias("local_count"), gi.alias("gi_star"),
+        F.coalesce(gi >= critical, F.lit(False)).alias("is_hot"))
+
+
 def fixed_zone_counts(points: DataFrame, lat0: float, lon0: float,
                       z: float = 0.01) -> DataFrame:
     """Counts per zone of a grid fixed in advance (origin lat0, lon0)."""

@@ -14,7 +14,7 @@ from blackspot.functions.styles import (marker_color, severity_weight,
                                         silhouette_badge, silhouette_interpretation,
                                         vector_color)
 from blackspot.operators import dbscan as dbscan_mod
-from blackspot.operators import features, kde, metrics, ordering, summary, zones
+from blackspot.operators import features, kde, metrics, ordering, prediction, summary, zones
 from blackspot.operators import hotspots as hot
 from blackspot.operators.sample import sample_exact
 from blackspot.params import DEFAULT
@@ -229,6 +229,10 @@ def zone_counts_by_year(spark, data_dir, z=0.01):
     return zones.zone_counts_by_year(box(spark, data_dir), z)
 
 
+def significant_zones(spark, data_dir, z=0.01):
+    return zones.significant_zones(box(spark, data_dir), z)
+
+
 def zone_severity(spark, data_dir, z=0.01):
     return zones.zone_severity(box(spark, data_dir), z)
 
@@ -366,6 +370,14 @@ def hotspot_trend(spark, data_dir):
     return hot.hotspot_trend(lab, hot.hotspots(lab, P.min_samples, P))
 
 
+def hotspot_places(spark, data_dir):
+    pts = box(spark, data_dir).select("file_id", "line_no", "latitude", "longitude", "severity", "city")
+    checkpoint_dir(spark)
+    lab = dbscan_mod.label_points(pts, dbscan_mod.dbscan(pts, P.eps, P.min_samples)).checkpoint()
+    t = Tables(spark, data_dir)
+    return hot.hotspot_places(lab, hot.hotspots(lab, P.min_samples, P).checkpoint(), t.cities, t.query_sites)
+
+
 # ---------------------------------------------------------------- metrics
 
 def silhouette(spark, data_dir):
@@ -398,6 +410,11 @@ def hit_rate_exact(spark, data_dir, top_percentile=20.0):
     return metrics.hit_rate_exact(pts, kde_surface(spark, data_dir), P.bandwidth, top_percentile)
 
 
+def hit_rate_next_year(spark, data_dir, top_percentile=20.0):
+    pts = box(spark, data_dir).select("latitude", "longitude", "year")
+    return prediction.hit_rate_next_year(pts, P.bandwidth, top_percentile, P.grid_n, P.grid_padding)
+
+
 def hit_rate_grid(spark, data_dir, top_percentile=20.0):
     pts = _box_cols(spark, data_dir)
     frame = kde.grid_frame(pts, P.grid_n, P.grid_padding)
