@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # degree sign, white space and the upper-case hemisphere letters.  The
 # hemisphere is not applied as a sign ('33.9°S' reads 33.9), and an upper
 # case 'E' exponent disappears with the letters ('1E2' reads 12).
-COORD_STRIP = "[°\\sNSEW]"
+COORD_STRIP = "° \t\n\x0b\f\rNSEW"
 
 # A Python float literal: optional sign; digits with single underscores
 # between them; optional point and fraction (or a leading point); optional
@@ -27,13 +27,12 @@ FLOAT_LITERAL = (
 INF_LITERAL = "^[+-]?(?i:inf|infinity)$"
 
 # Outer white space as Python's str.strip() sees it, for ASCII and Unicode.
-_WS = "[\\s\\x1c-\\x1f\\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
-_OUTER_WS = "^" + _WS + "+|" + _WS + "+$"
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def strip(c: Column) -> Column:
     """Remove outer white space (any kind, not only blanks)."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column) -> Column:
@@ -48,8 +47,8 @@ def parse_coordinate(c: Column) -> Column:
     '14.6°N' -> 14.6, ' 121.0 E' -> 121.0, '1E2' -> 12, '1e2' -> 100,
     '1_4.6' -> 14.6, 'inf' -> +infinity; '14,6', '12.5d', 'nan', '' -> NULL.
     """
-    s = F.regexp_replace(c, COORD_STRIP, "")
-    number = F.regexp_replace(s, "_", "").try_cast("double")
+    s = F.translate(c, COORD_STRIP, "")
+    number = F.translate(s, "_", "").try_cast("double")
     inf = F.when(F.startswith(s, F.lit("-")), F.lit(float("-inf"))).otherwise(
         F.lit(float("inf")))
     return (F.when(s.rlike(FLOAT_LITERAL), number)
@@ -68,10 +67,8 @@ def parse_year(c: Column) -> Column:
 def parse_date(c: Column) -> Column:
     """Date text in M/d/yyyy or yyyy-MM-dd -> DATE; impossible dates -> NULL."""
     s = strip(c)
-    return F.coalesce(
-        F.try_to_date(s, "M/d/yyyy"),
-        F.try_to_date(s, "yyyy-MM-dd"),
-    )
+    # A failed parse is slow, so each text is tried in one format only.
+    return F.when(F.contains(s, F.lit("/")), F.try_to_date(s, "M/d/yyyy")).otherwise(F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def title_case(c: Column) -> Column:

@@ -22,9 +22,9 @@ Plan, never a cartesian product:
 3. Core positions are bucketed into cells of side eps/√2, so all cores of a
    cell are connected: the cluster graph has cells, not points, as nodes
    (bounded by area / eps², whatever the number of crashes).  An edge joins
-   two cells with some core pair within eps, decided from bounding boxes
-   first, then per core against the other cell's box, and by point pairs
-   only where both tests are undecided.
+   two cells with some core pair within eps, decided from bounding boxes and
+   the outermost cores first, and by point pairs only where these are
+   undecided.
 4. Connected components of the cell graph by min-label propagation with
    pointer jumping; each round is one distributed join, checkpointed to the
    shared checkpoint folder so lineage stays short and a lost executor
@@ -36,6 +36,7 @@ Plan, never a cartesian product:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -160,81 +161,80 @@ def neighbor_weights(pos: DataFrame, eps: float, by: list[str], levels: int = 3,
     dy = F.col("y") - F.col("qy")
     wholes.append(open_.join(other, [*by, "tx", "ty"])
                   .filter(dx * dx + dy * dy <= eps2).select(*by, "x", "y", "W"))
-    allw = wholes[0]
-    for part in wholes[1:]:
-        allw = allw.unionByName(part)
-    counts = allw.groupBy(*by, "x", "y").agg(F.sum("W").cast("long").alias("n"))
+    counts = reduce(DataFrame.unionByName, wholes).groupBy(*by, "x", "y").agg(F.sum("W").cast("long").alias("n"))
     base = pos if only is None else only
     return base.join(counts, [*by, "x", "y"], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
 
 
+def _core_cells(df: DataFrame, eps: float) -> DataFrame:
+    """Positions with their cell (gx, gy), in which any two are within eps."""
+    side = eps / math.sqrt(2.0) * (1.0 - 1e-9)
+    return df.withColumn("gx", _cell(F.col("x"), side)).withColumn("gy", _cell(F.col("y"), side))
+
+
 def core_flags(pos: DataFrame, eps: float, min_samples: int, by: list[str],
                levels: int = 3) -> DataFrame:
-    """Positions with ``core``.  Cells of side eps/2 lying wholly within eps
-    of a position settle most cores at once; exact counting runs only for
-    positions they leave below ``min_samples``."""
-    eps2 = eps * eps
-    side = eps / 2.0
-    cells = pos.withColumn("cx", _cell(F.col("x"), side)).withColumn("cy", _cell(F.col("y"), side))
-    stats = (cells.groupBy(*by, F.col("cx").alias("tx"), F.col("cy").alias("ty"))
-             .agg(F.sum("w").alias("W"), F.min("x").alias("bx0"), F.max("x").alias("bx1"),
-                  F.min("y").alias("by0"), F.max("y").alias("by1")))
-    probe = (cells.select(*by, "x", "y", "cx", "cy", _offsets(2).alias("o"))
-             .select(*by, "x", "y", (F.col("cx") + F.col("o.dx")).alias("tx"),
-                     (F.col("cy") + F.col("o.dy")).alias("ty")))
-    _, dmax = _box_dist2(F.col("x"), F.col("y"), F.col("bx0"), F.col("bx1"),
-                         F.col("by0"), F.col("by1"))
-    sure = (probe.join(stats, [*by, "tx", "ty"]).filter(dmax <= eps2)
-            .groupBy(*by, "x", "y").agg(F.sum("W").alias("n_sure")))
-    flagged = pos.join(sure, [*by, "x", "y"], "left").withColumn(
-        "n_sure", F.coalesce(F.col("n_sure"), F.lit(0)))
-    settled = flagged.filter(F.col("n_sure") >= min_samples).select(
+    """Positions with ``core``.  All positions of a cell that holds
+    ``min_samples`` points are core; exact counting runs only for the positions
+    of sparser cells."""
+    cells = _core_cells(pos, eps)
+    full = cells.groupBy(*by, "gx", "gy").agg(F.sum("w").alias("inside"))
+    flagged = cells.join(full, [*by, "gx", "gy"])
+    settled = flagged.filter(F.col("inside") >= min_samples).select(
         *by, "x", "y", "w", "first", F.lit(True).alias("core"))
-    rest = flagged.filter(F.col("n_sure") < min_samples).drop("n_sure")
+    rest = flagged.filter(F.col("inside") < min_samples).select(*by, "x", "y", "w", "first").checkpoint()
     exact = neighbor_weights(pos, eps, by, levels, only=rest).select(
         *by, "x", "y", "w", "first", (F.col("n") >= min_samples).alias("core"))
     return settled.unionByName(exact)
 
 
+#: Directions in which a cell's outermost cores are kept.
+TIPS = [(math.cos(k * math.pi / 4), math.sin(k * math.pi / 4)) for k in range(8)]
+
+
 def _core_edges(cores: DataFrame, eps: float, by: list[str]) -> DataFrame:
-    """Edges (a, b) between core cells holding a core pair within eps."""
+    """Edges (a, b) between core cells holding a core pair within eps.
+
+    Bounding boxes rule out or settle some pairs of cells.  For most others two of
+    the cells' outermost cores are close enough, which takes the same work however
+    many cores a cell has.  Only cells that these leave undecided, and of those only
+    the cores within eps of the other cell's box, are compared one by one.
+    """
     eps2 = eps * eps
+    x, y = F.col("x"), F.col("y")
+    sides = ("x0", "x1", "y0", "y1", "tips")
     box = (cores.groupBy(*by, "gx", "gy")
-           .agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
-                F.min("y").alias("y0"), F.max("y").alias("y1")))
-    a = box.select(*by, "gx", "gy", *[F.col(c).alias("a" + c) for c in ("x0", "x1", "y0", "y1")],
-                   _offsets(2, half=True).alias("o"))
-    a = a.select(*by, F.col("gx").alias("agx"), F.col("gy").alias("agy"),
-                 (F.col("gx") + F.col("o.dx")).alias("gx"), (F.col("gy") + F.col("o.dy")).alias("gy"),
-                 "ax0", "ax1", "ay0", "ay1")
-    b = box.select(*by, "gx", "gy", *[F.col(c).alias("b" + c) for c in ("x0", "x1", "y0", "y1")])
-    cand = a.join(b, [*by, "gx", "gy"])
-    dmin, dmax = _box_box_dist2("a", "b")
-    cand = cand.withColumn("dmin", dmin).withColumn("dmax", dmax).filter(F.col("dmin") <= eps2)
-    node_a = _node(F.col("agx"), F.col("agy"))
-    sure = cand.filter(F.col("dmax") <= eps2).select(*by, "agx", "agy", F.col("gx").alias("bgx"),
-                                                     F.col("gy").alias("bgy"))
-    open_ = cand.filter(F.col("dmax") > eps2).select(
-        *by, "agx", "agy", F.col("gx").alias("bgx"), F.col("gy").alias("bgy"),
-        "bx0", "bx1", "by0", "by1")
-    # Per core of cell a against the box of cell b.
-    pa = cores.select(*by, F.col("gx").alias("agx"), F.col("gy").alias("agy"), "x", "y")
-    pj = open_.join(pa, [*by, "agx", "agy"])
-    pmin, pmax = _box_dist2(F.col("x"), F.col("y"), F.col("bx0"), F.col("bx1"),
-                            F.col("by0"), F.col("by1"))
-    pj = pj.withColumn("pmin", pmin).withColumn("pmax", pmax).filter(F.col("pmin") <= eps2)
-    sure2 = pj.filter(F.col("pmax") <= eps2).select(*by, "agx", "agy", "bgx", "bgy")
-    pb = cores.select(*by, F.col("gx").alias("bgx"), F.col("gy").alias("bgy"),
-                      F.col("x").alias("qx"), F.col("y").alias("qy"))
-    dx = F.col("x") - F.col("qx")
-    dy = F.col("y") - F.col("qy")
-    found = (pj.filter(F.col("pmax") > eps2).select(*by, "agx", "agy", "bgx", "bgy", "x", "y")
-             .join(pb, [*by, "bgx", "bgy"])
-             .filter(dx * dx + dy * dy <= eps2)
-             .select(*by, "agx", "agy", "bgx", "bgy"))
-    pairs = sure.unionByName(sure2).unionByName(found).distinct()
-    return pairs.select(*by, node_a.alias("a"), _node(F.col("bgx"), F.col("bgy")).alias("b"),
+           .agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
+                F.array(*[F.max(F.struct((x * a + y * b).alias("reach"), x, y)) for a, b in TIPS]).alias("tips")))
+    a = (box.select(*by, "gx", "gy", *[F.col(c).alias("a" + c) for c in sides], _offsets(2, half=True).alias("o"))
+         .select(*by, F.col("gx").alias("agx"), F.col("gy").alias("agy"), (F.col("gx") + F.col("o.dx")).alias("bgx"),
+                 (F.col("gy") + F.col("o.dy")).alias("bgy"), *["a" + c for c in sides]))
+    b = box.select(*by, F.col("gx").alias("bgx"), F.col("gy").alias("bgy"), *[F.col(c).alias("b" + c) for c in sides])
+    least, most = _box_box_dist2("a", "b")
+
+    def close(p: Column, q: Column) -> Column:
+        dx, dy = p["x"] - q["x"], p["y"] - q["y"]
+        return dx * dx + dy * dy <= eps2
+
+    tips = F.exists("atips", lambda p: F.exists("btips", lambda q: close(p, q)))
+    pair = [*by, "agx", "agy", "bgx", "bgy"]
+    near = (a.join(b, [*by, "bgx", "bgy"]).filter(least <= eps2)
+            .withColumn("sure", (most <= eps2) | tips).checkpoint())
+    open_ = near.filter("not sure")
+
+    def beside(own: str, other: str, renamed: dict[str, str]) -> DataFrame:
+        """Cores of one cell of every undecided pair that the other's box doesn't rule out."""
+        of = cores.select(*by, F.col("gx").alias(own + "gx"), F.col("gy").alias(own + "gy"), "x", "y")
+        gap, _ = _box_dist2(x, y, *[F.col(other + c) for c in sides[:4]])
+        return (open_.join(of, [*by, own + "gx", own + "gy"]).filter(gap <= eps2)
+                .select(*pair, *[F.col(c).alias(name) for c, name in renamed.items()]))
+
+    dx, dy = F.col("x") - F.col("qx"), F.col("y") - F.col("qy")
+    found = (beside("a", "b", {"x": "x", "y": "y"}).join(beside("b", "a", {"x": "qx", "y": "qy"}), pair)
+             .filter(dx * dx + dy * dy <= eps2).select(*pair).distinct())
+    edges = near.filter("sure").select(*pair).unionByName(found)
+    return edges.select(*by, _node(F.col("agx"), F.col("agy")).alias("a"), _node(F.col("bgx"), F.col("bgy")).alias("b"),
                         _block(F.col("agx"), F.col("agy")).alias("blk_a"),
                         _block(F.col("bgx"), F.col("bgy")).alias("blk_b"))
 
@@ -331,9 +331,7 @@ def dbscan(points: DataFrame, eps: float = 0.005, min_samples: int = 5,
     # line parsing and de-duplication upstream from running again for each.
     pos = positions(points, by, key).checkpoint(eager=True)
     counted = core_flags(pos, eps, min_samples, by).checkpoint(eager=True)
-    g = eps / math.sqrt(2.0) * (1.0 - 1e-9)
-    cells = (counted.withColumn("gx", _cell(F.col("x"), g))
-             .withColumn("gy", _cell(F.col("y"), g)))
+    cells = _core_cells(counted, eps)
     cores = cells.filter("core")
     nodes = (cores.select(*by, _node(F.col("gx"), F.col("gy")).alias("node"),
                           _block(F.col("gx"), F.col("gy")).alias("blk")).distinct())

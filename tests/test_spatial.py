@@ -170,3 +170,20 @@ def test_density_within_decides_thresholds_like_brute_force(spark, quantile):
     for a, b, d in zip(lat, lon, dens):
         if abs(d - thr) > 1e-9 * thr:
             assert got[(float(a), float(b))] == (d >= thr)
+
+
+def test_dbscan_with_a_crowded_junction(spark):
+    """Two crowds whose nearest points lie just within, or just beyond, eps."""
+    rng = np.random.default_rng(8)
+    crowd = np.unique(np.round(rng.uniform(0, 0.004, (4000, 2)), 5), axis=0)
+    crowd = crowd[crowd.sum(axis=1) < 0.004]
+    for gap, clusters in ((0.0049, 1), (0.0051, 2)):
+        # The second crowd is the first one turned around, across a slanted gap.
+        corner = crowd[crowd.sum(axis=1).argmax()]
+        other = 2 * corner + gap / np.sqrt(2) - crowd
+        xy = np.concatenate([crowd, other]) + [14.6, 121.0]
+        rows = [(1, k, float(a), float(b)) for k, (a, b) in enumerate(xy)]
+        points = spark.createDataFrame(rows, "file_id long, line_no int, latitude double, longitude double")
+        got = db.label_points(points, db.dbscan(points)).toPandas().sort_values("line_no")["cluster"]
+        want = brute.dbscan(xy[:, 0], xy[:, 1], list(range(len(xy))), 0.005, 5)
+        assert got.tolist() == want.tolist() and len(set(want)) == clusters
