@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blackspot.llm.hashing import text_buffers
+from blackspot.llm.hashing import in_slices, text_buffers
 
 #: Labelled documents of each language that the network learns from, about; all of a rarer language.
 TRAINING_DOCUMENTS = 1_000
@@ -224,7 +224,7 @@ def keep_identified(docs: DataFrame, tagger: ByteTagger | None, least_score: flo
         return docs.filter(_spoken())
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             names, scores = _predicted(batch, tagger)
             keep = pa.array((names != UNDETERMINED) & (scores >= least_score), pa.bool_())
             kept = batch.filter(keep)

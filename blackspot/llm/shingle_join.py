@@ -38,7 +38,7 @@ FURTHER_ORDERS = (0x51ED270B, 0x2545F491)
 
 def _frequent_counts(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in hashing.in_slices(batches, 5_000):
             found = np.concatenate([np.empty(0, np.int64), *hashing.shingle_sets(batch.column("text"), size)])
             found.sort()
             # A token found n times equals the one ``more`` places on n - more times,
@@ -125,7 +125,7 @@ def _near_enough(percent: int):
 def _profiles(size: int):
     """Class (hash of the set), size and sketch of every document's shingle set."""
     def run(batches):
-        for batch in batches:
+        for batch in hashing.in_slices(batches):
             sets = list(hashing.shingle_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"),
@@ -137,14 +137,14 @@ def _profiles(size: int):
 
 
 def _prefix_rows(size: int, percent: int, order: TokenOrder):
-    """Prefix tokens of each class, once a batch.
+    """Prefix tokens of each class, once a task.
 
     ``most`` is the size up to which another set can be similar if this token
     is the first that both share: the tokens before it are then lost.
     """
     def run(batches):
-        for batch in batches:
-            seen: set[int] = set()
+        seen: set[int] = set()
+        for batch in hashing.in_slices(batches):
             tokens, classes, sizes, most = [], [], [], []
             for own in hashing.shingle_sets(batch.column("text"), size):
                 key = hashing.set_hash(own) if len(own) else None
@@ -169,7 +169,7 @@ def _prefix_rows(size: int, percent: int, order: TokenOrder):
 def _set_rows(size: int, slots: np.ndarray):
     """Sets of the documents whose id falls into one of the marked slots."""
     def run(batches):
-        for batch in batches:
+        for batch in hashing.in_slices(batches):
             ids = batch.column("doc_id").fill_null(0).to_numpy()
             picked = pa.array(slots[np.mod(ids, len(slots))])
             sets = list(hashing.shingle_sets(batch.column("text").filter(picked), size))
