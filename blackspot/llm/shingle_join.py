@@ -27,9 +27,9 @@ from blackspot.session import checkpoint_dir
 
 #: Frequent tokens that the order knows by count; the rest count as rare.
 #: The bound limits what is broadcast.  It changes the order, not the result.
-FREQUENT_TOKENS = 1 << 17
+FREQUENT_TOKENS = 1 << 18
 #: A batch reports the tokens that it has in at least so many documents.
-FREQUENT_IN_BATCH = 4
+FREQUENT_IN_BATCH = 2
 #: Marks for the ids of documents whose sets are compared.
 ID_SLOTS = 1 << 20
 #: Salts of the further token orders that a candidate pair must pass.
@@ -38,7 +38,7 @@ FURTHER_ORDERS = (0x51ED270B, 0x2545F491)
 
 def _frequent_counts(size: int):
     def run(batches):
-        for batch in hashing.in_slices(batches, 5_000):
+        for batch in batches:
             found = np.concatenate([np.empty(0, np.int64), *hashing.shingle_sets(batch.column("text"), size)])
             found.sort()
             # A token found n times equals the one ``more`` places on n - more times,
