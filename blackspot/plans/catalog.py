@@ -534,18 +534,28 @@ def site_neighbors(spark, data_dir):
                                output_dir(spark, "site-incidents"), P)
 
 
-def _ingested(spark, data_dir):
-    out = output_dir(spark, "stream")
-    t = Tables(spark, data_dir)
-    # The line table is one file or a folder of part files.
+def _line_files(spark, data_dir):
+    """Folder and name pattern of the line table, which is one file or a folder of part files."""
     path = table_path(data_dir, "crash_rows")
     name = path.rsplit("/", 1)[1]
-    single = t.crash_rows.inputFiles()[0].rstrip("/").endswith("/" + name)
-    ingest.run_ingest(spark, data_dir if single else path, t.crash_files, out + "/tables",
-                      out + "/checkpoint", P, glob=name if single else "*.parquet")
+    single = Tables(spark, data_dir).crash_rows.inputFiles()[0].rstrip("/").endswith("/" + name)
+    return (data_dir, name) if single else (path, "*.parquet")
+
+
+def _ingested(spark, data_dir):
+    out = output_dir(spark, "stream")
+    folder, glob = _line_files(spark, data_dir)
+    ingest.run_ingest(spark, folder, Tables(spark, data_dir).crash_files, out + "/tables", out + "/checkpoint", P, glob=glob)
     return out + "/tables"
 
 
+def stream_current_points(spark, data_dir):
+    out = output_dir(spark, "current-points")
+    folder, glob = _line_files(spark, data_dir)
+    ingest.keep_current_points(spark, folder, Tables(spark, data_dir).crash_files, out + "/table", out + "/checkpoint", glob=glob)
+    return ingest.current_points(spark, out + "/table")
+
+
 def stream_clean_points(spark, data_dir):
     return ingest.clean_table(spark, _ingested(spark, data_dir))
 

@@ -8,6 +8,7 @@ import pandas as pd
 from blackspot.operators import hotspots, kde, zones
 from blackspot.plans import jobs
 from blackspot.sources import csv_folder, points
+from blackspot.streaming import ingest
 
 
 def test_csv_folder_with_differing_headers(spark, tmp_path):
@@ -65,3 +66,24 @@ def test_current_points_do_not_depend_on_the_batches(spark, tiny_dir, tmp_path):
         current = jobs.write_current_points(clean.filter(part), str(tmp_path / str(k)), current)
     assert current.count() == want.count()
     assert current.exceptAll(want).count() == 0
+
+
+def test_stream_keeps_the_current_points(spark, tiny_dir, tmp_path):
+    rows, files = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("crash_rows", "crash_files"))
+    want = points.merge_corrections(points.clean_points(rows, files))
+    source, out, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    # The last lines arrive first, some arrive twice, and the stream stops in between.
+    for parts in (["line_no % 3 = 2", "line_no % 3 = 0"], ["line_no % 3 <> 1"], ["line_no % 3 = 1"]):
+        for part in parts:
+            rows.filter(part).coalesce(1).write.mode("append").parquet(source)
+        ingest.keep_current_points(spark, source, files, out, progress, max_files_per_trigger=1)
+        now = ingest.current_points(spark, out)
+        assert now.filter("crash_id is not null").groupBy("crash_id").count().filter("count > 1").isEmpty()
+    assert now.count() == want.count() and now.exceptAll(want).isEmpty()
+    # Without the record that the last batch was done, it runs again.
+    last = max((tmp_path / "progress" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    ingest.keep_current_points(spark, source, files, out, progress)
+    again = ingest.current_points(spark, out)
+    assert again.count() == want.count() and again.exceptAll(want).isEmpty()
