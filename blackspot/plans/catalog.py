@@ -424,21 +424,25 @@ def hit_rate_grid(spark, data_dir, top_percentile=20.0):
 
 
 def performance_metrics(spark, data_dir, with_hit_rate=True):
-    lab = labelled(spark, data_dir).cache()
-    try:
-        cs = hot.cluster_summary(lab).collect()[0]
-        sil = metrics.silhouette(lab, metrics.STANDARD).collect()[0]["value"]
-        hr = hit_rate_grid(spark, data_dir).collect()[0]["hit_rate"] if with_hit_rate else -1.0
-    finally:
-        lab.unpersist()
-    return spark.createDataFrame(
-        [(float(hr), float(sil), int(cs["n_clusters"]), cs["n_noise"] / cs["n_points"],
-          int(cs["n_points"]))],
-        "hit_rate double, silhouette double, n_clusters long, noise_ratio double, "
-        "total_crashes long")
+    """The performance record, also written as JSON; an empty box gives zeros."""
+    checkpoint_dir(spark)
+    lab = labelled(spark, data_dir).checkpoint()
+    cs = hot.cluster_summary(lab).first()
+    sil = metrics.silhouette(lab, metrics.STANDARD).first()["value"]
+    hit = -1.0
+    if with_hit_rate:
+        n_hot = hot.hotspots(lab, P.min_samples, P).agg(F.count(F.lit(1)).alias("n_hotspots"))
+        hit = metrics.hit_rate_grid(lab, kde.kde_surface(lab, P.bandwidth, P.grid_n, P.grid_padding),
+                                    kde.grid_frame(lab, P.grid_n, P.grid_padding), P.grid_n, 20.0, n_hot).first()["hit_rate"]
+    n = cs["n_points"]
+    record = spark.createDataFrame([(float(hit or 0.0), float(sil), cs["n_clusters"], cs["n_noise"] / n if n else 0.0, n)],
+                                   jobs.PERFORMANCE_SCHEMA)
+    jobs.write_json_row(record, output_dir(spark, "performance-metrics"))
+    return record
 
 
 def report_row(spark, data_dir):
+    """The row behind the metrics report, also written as JSON."""
     pts = box(spark, data_dir)
     base = pts.agg(F.count(F.lit(1)).alias("total_records"), F.min("year").alias("year_min"),
                    F.max("year").alias("year_max")).collect()[0]
@@ -446,12 +450,14 @@ def report_row(spark, data_dir):
     sil = silhouette(spark, data_dir).collect()[0]
     badge = spark.createDataFrame([(float(sil["value"]),)], "value double").select(
         silhouette_badge(F.col("value")).alias("badge")).collect()[0]["badge"]
-    return spark.createDataFrame(
+    row = spark.createDataFrame(
         [(base["total_records"], base["year_min"], base["year_max"], hr["hit_rate_pct"],
           hr["hits"], hr["threshold"], float(sil["value"]), sil["n_clusters"], sil["n_points"],
           badge)],
         "total_records long, year_min int, year_max int, hit_rate_pct double, hits long, "
         "threshold double, silhouette double, n_clusters long, n_clustered long, badge string")
+    jobs.write_json_row(row, output_dir(spark, "report-row"))
+    return row
 
 
 # --------------------------------------------------------------- features
@@ -472,7 +478,8 @@ def summary_report(spark, data_dir):
     """Totals, yearly counts, severity shares, extent and top hotspots as
     (section, metric, value) rows."""
     pts = box(spark, data_dir)
-    hs = hotspots(spark, data_dir).cache()
+    checkpoint_dir(spark)
+    hs = hotspots(spark, data_dir).checkpoint()
     d = "double"
     parts = [
         pts.agg(F.lit("total").alias("section"), F.lit("box_points").alias("metric"),

@@ -31,7 +31,7 @@ def _write(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path) if fmt == "parquet" else df
 
 
-def _write_json_row(df: DataFrame, path: str) -> None:
+def write_json_row(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
@@ -99,7 +99,7 @@ def analyse_points(points: DataFrame, out_dir: str, params: Params = DEFAULT,
         [(float(hit), float(sil), int(cs["n_clusters"]),
           (cs["n_noise"] / n_points) if n_points else 0.0, int(n_points))],
         PERFORMANCE_SCHEMA)
-    _write_json_row(record, f"{out_dir}/performance_metrics")
+    write_json_row(record, f"{out_dir}/performance_metrics")
     return record
 
 
@@ -142,7 +142,7 @@ def quick_analysis(spark: SparkSession, data_dir: str, out_dir: str,
     record = spark.createDataFrame(
         [(-1.0, float(sil), int(cs["n_clusters"]), (cs["n_noise"] / n_points) if n_points else 0.0,
           int(n_points))], PERFORMANCE_SCHEMA)
-    _write_json_row(record, f"{out_dir}/performance_metrics")
+    write_json_row(record, f"{out_dir}/performance_metrics")
     return record
 
 
@@ -174,7 +174,7 @@ def report_metrics(spark: SparkSession, data_dir: str, out_dir: str,
         "threshold double, silhouette double, n_clusters long, n_clustered long")
     from blackspot.functions.styles import silhouette_badge
     row = row.withColumn("badge", silhouette_badge(F.col("silhouette")))
-    _write_json_row(row, f"{out_dir}/report_row")
+    write_json_row(row, f"{out_dir}/report_row")
     return row
 
 
