@@ -7,8 +7,13 @@ directions that change neither the expected number of documents nor the
 expected number of words, until each is 0 or 1.  It runs on bounded blocks of
 a source at once.  Each block leaves at most two fractions; those meet in
 new, far fewer blocks, until a source has one block.  Landing then gives up
-the document count first and the word count last.  Long documents are settled
-first, so what is left to land is short.
+the document count first and the word count last.
+
+One document stays to be rounded by a draw, often one of the longest.  So the
+documents longer than twice their source's median are settled first.  The
+others' probabilities make up for the words those are off, and the draw is then
+about a document of at most twice the median.  Only where the others hold too few
+words to make up for a long one does a source stay further off.
 """
 
 from __future__ import annotations
@@ -104,6 +109,35 @@ def _round_block(seed: int, last: bool):
     return run
 
 
+def _long_sizes(sized: DataFrame) -> DataFrame:
+    """For each source (as ``own``) twice its median size, and the words in documents above that."""
+    sizes = sized.groupBy(F.col("source").alias("own"), "size").agg(F.count("*").alias("n"))
+    per = sizes.groupBy("own").agg(
+        (2 * F.percentile("size", F.lit(0.5), F.col("n"))).alias("long_size"),
+        F.collect_list(F.struct("size", "n")).alias("sizes"))
+    words = F.aggregate(F.filter("sizes", lambda x: x["size"] > F.col("long_size")), F.lit(0).cast("long"),
+                        lambda total, x: total + x["size"] * x["n"])
+    return per.select("own", "long_size", words.alias("long_words"))
+
+
+def _rounded(rows: DataFrame, seed: int, block_rows: int) -> DataFrame:
+    """``rows`` with each probability ``p`` rounded to 0 or 1, balanced within each source."""
+    settled, level = None, 0
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + ", block long"
+    while True:
+        per = rows.groupBy(F.col("source").alias("own")).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).checkpoint()
+        last = (per.agg(F.max("blocks")).first()[0] or 0) <= 1
+        moved = (rows.join(per, F.col("source").eqNullSafe(F.col("own"))).drop("own")
+                 .withColumn("block", F.pmod(F.xxhash64("lot", F.lit(level)), F.col("blocks"))).drop("blocks")
+                 .groupBy("source", "block").applyInPandas(_round_block(seed + level, last), schema).checkpoint())
+        whole = moved if last else moved.filter("p = 0 or p = 1")
+        settled = whole if settled is None else settled.union(whole)
+        if last:
+            return settled
+        rows = moved.filter("p > 0 and p < 1").drop("block")
+        level += 1
+
+
 def balanced_mix(docs: DataFrame, seed: int = 7, block_rows: int = BLOCK_ROWS,
                  weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE,
                  most: float = MOST_REPEATS) -> DataFrame:
@@ -118,37 +152,27 @@ def balanced_mix(docs: DataFrame, seed: int = 7, block_rows: int = BLOCK_ROWS,
     checkpoint_dir(docs.sparkSession)
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", words.alias("size")).checkpoint()
-    per = source_targets(sized, weights, share, most).withColumnRenamed("source", "own").checkpoint()
+    own = F.col("source").eqNullSafe(F.col("own"))
+    per = source_targets(sized, weights, share, most).join(_long_sizes(sized), own).drop("own").checkpoint()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (sized.join(per, F.col("source").eqNullSafe(F.col("own")))
-            .withColumn("whole", F.floor(rate + _NEAR).cast("int"))
-            .withColumn("p", F.greatest(rate - F.col("whole"), F.lit(0.0)))
-            .withColumn("lot", F.xxhash64("doc_id", "size", F.lit(seed)))
-            .drop("own"))
-    settled, level = None, 0
-    left = per.agg(F.max("rows")).first()[0] or 0
-    while True:
-        blocks = math.ceil(left / block_rows)
-        last = blocks <= 1
-        # A source has blocks in proportion to its rows in this round.
-        share_of = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(max(left, 1)) * F.lit(blocks))).cast("long")
-        schema = rows.drop("block").schema
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema) + ", block long"
-        moved = (rows.withColumn("block", F.pmod(F.xxhash64("lot", F.lit(level)), share_of))
-                 .groupBy("source", "block").applyInPandas(_round_block(seed + level, last), schema)
-                 .checkpoint())
-        whole = moved.filter("p = 0 or p = 1") if not last else moved
-        settled = whole if settled is None else settled.union(whole)
-        if last:
-            break
-        rows = moved.filter("p > 0 and p < 1").drop("block")
-        per = rows.groupBy("source").agg(F.count("*").alias("n"))
-        left = per.agg(F.max("n")).first()[0] or 0
-        rows = rows.withColumn("rows", F.lit(left).cast("long"))
-        level += 1
+    per = (per.withColumn("whole", F.floor(rate + _NEAR).cast("int"))
+           .withColumn("p", F.greatest(rate - F.col("whole"), F.lit(0.0))))
+    rows = (sized.join(per.drop("rows").withColumnRenamed("source", "own"), own).drop("own")
+            .withColumn("lot", F.xxhash64("doc_id", "size", F.lit(seed))))
+    long = _rounded(rows.filter("size > long_size"), seed, block_rows)
+
+    # The other documents make up for the words that the long ones are off.
+    taken = long.groupBy(F.col("source").alias("own")).agg(F.sum(F.col("size") * F.col("p").cast("long")).alias("done"))
+    rest = (per.join(taken, own, "left").select(
+        F.col("source").alias("own"),
+        ((F.col("p") * F.col("source_size") - F.coalesce("done", F.lit(0)))
+         / F.nullif(F.col("source_size") - F.col("long_words"), F.lit(0))).alias("left")))
+    short = (rows.filter("size <= long_size").join(rest, own)
+             .withColumn("p", F.when(F.col("p") > 0, F.least(F.greatest(F.coalesce("left", "p"), F.lit(0.0)), F.lit(1.0)))
+                         .otherwise(0.0)).drop("own", "left"))
     copies = F.col("whole") + F.col("p").cast("int")
-    return settled.select("doc_id", "size", "source_size", "target",
-                          (F.col("size") * copies).alias("taken"), copies.alias("copies"))
+    return long.union(_rounded(short, seed + 100, block_rows)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
 def mixed_rows(docs: DataFrame, seed: int = 7) -> DataFrame:

@@ -111,6 +111,21 @@ def test_mix_reaches_targets(docs, rows, empty):
     assert mixing.balanced_mix(empty).count() == 0
 
 
+def test_mix_is_near_its_targets_with_long_documents(spark):
+    # Made-up documents: most have 20 to 60 words, every 40th has hundreds; one row repeats an id and text.
+    rng = random.Random(8)
+    rows = [(i, "w " * (rng.randrange(300, 900) if i % 40 == 0 else rng.randrange(20, 60)), "abcd"[i % 7 % 4])
+            for i in range(1600)]
+    docs = spark.createDataFrame(rows + rows[41:42], "doc_id long, text string, source string")
+    source = {i: s for i, _, s in rows}
+    for seed in range(3):
+        got = mixing.balanced_mix(docs, seed, block_rows=150).toPandas()
+        assert len(got) == len(rows) + 1
+        for _, own in got.groupby(got["doc_id"].map(source)):
+            assert abs(own["taken"].sum() - own["target"].iat[0]) <= 2 * own["size"].median()
+            assert (own["taken"] % own["size"] == 0).all()
+
+
 def test_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
