@@ -361,21 +361,21 @@ def cell_of_grid(points: DataFrame, frame: DataFrame, n: int) -> DataFrame:
 NODES = 14
 
 
-def cell_nodes(low: float, high: float, h: float) -> np.ndarray:
-    """Chebyshev nodes of the cells from ``low`` to ``high``: (cell, node)."""
+def cell_nodes(low: float, high: float, h: float, nodes: int = NODES) -> np.ndarray:
+    """Chebyshev nodes of the cells of side ``h`` from ``low`` to ``high``: (cell, node)."""
     cells = int(math.floor((high - low) / h)) + 1
-    unit = np.cos((2 * np.arange(NODES) + 1) * math.pi / (2 * NODES))
+    unit = np.cos((2 * np.arange(nodes) + 1) * math.pi / (2 * nodes))
     return low + (np.arange(cells)[:, None] + 0.5 + unit / 2) * h
 
 
-def node_weights(x: np.ndarray, low: float, h: float) -> tuple[np.ndarray, np.ndarray]:
+def node_weights(x: np.ndarray, low: float, h: float, nodes: int = NODES) -> tuple[np.ndarray, np.ndarray]:
     """Cell of each coordinate and its interpolation weight for each node."""
     cell = np.floor((x - low) / h).astype(np.int64)
     at = 2 * ((x - low) / h - cell) - 1
-    angle = (2 * np.arange(NODES) + 1) * math.pi / (2 * NODES)
-    order = np.arange(1, NODES)
+    angle = (2 * np.arange(nodes) + 1) * math.pi / (2 * nodes)
+    order = np.arange(1, nodes)
     terms = np.cos(np.arccos(np.clip(at, -1, 1))[:, None] * order)
-    return cell, (1 + 2 * terms @ np.cos(order[:, None] * angle)) / NODES
+    return cell, (1 + 2 * terms @ np.cos(order[:, None] * angle)) / nodes
 
 
 def density_within(locations: DataFrame, points: DataFrame, h: float = 0.008) -> DataFrame:

@@ -14,7 +14,7 @@ from blackspot.functions.styles import (marker_color, severity_weight,
                                         silhouette_badge, silhouette_interpretation,
                                         vector_color)
 from blackspot.operators import dbscan as dbscan_mod
-from blackspot.operators import features, kde, metrics, ordering, prediction, summary, zones
+from blackspot.operators import bandwidth, features, kde, metrics, ordering, prediction, summary, zones
 from blackspot.operators import hotspots as hot
 from blackspot.operators.sample import sample_exact
 from blackspot.params import DEFAULT
@@ -415,6 +415,11 @@ def hit_rate_next_year(spark, data_dir, top_percentile=20.0):
     return prediction.hit_rate_next_year(pts, P.bandwidth, top_percentile, P.grid_n, P.grid_padding)
 
 
+def choose_bandwidth(spark, data_dir):
+    """Candidate bandwidths with their leave-one-out score over all box points."""
+    return bandwidth.bandwidth_scores(box(spark, data_dir).select("latitude", "longitude"))
+
+
 def hit_rate_grid(spark, data_dir, top_percentile=20.0):
     pts = _box_cols(spark, data_dir)
     frame = kde.grid_frame(pts, P.grid_n, P.grid_padding)
