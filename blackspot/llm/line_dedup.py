@@ -1,15 +1,19 @@
-"""Drop lines that repeat an earlier line, up to one changed word.
+"""Drop lines that repeat an earlier line, up to a slip in one word.
 
-Two lines match when at most one word was replaced, inserted or deleted.
-Such lines have a common variant after one deletion.  So each line emits its
-deletion neighbourhood, the hashes of the line without each of its words, and
-equal variants meet in a join.  A variant that also names the gap's place
-holds only lines that match each other; one without it links a line to the
-longer lines that contain it.  Either way the earliest member decides, and no
-pairs are written out.  The edit distance of what was found is then verified.
+Lines match when they are equal, or when one letter of one longer word was
+replaced, inserted or deleted.  Another word, number or first letter can say
+something else, so such lines stay.
+
+Matching lines meet through their deletion neighbourhood.  A line emits the
+hash of itself without each word that may hold a slip.  Where two lines share
+such a hash, the word left out emits itself without each of its letters, and
+equal variants join.  A variant that names the letter's place holds only words
+that match each other; one without it links a word to those one letter longer.
+Either way the earliest member decides, and no pairs are written out.  The edit
+distance of what was found is then verified on the texts.
 
 Most lines have no match.  Two matching lines agree in their first or in
-their second half, so only lines that share a half emit variants.
+their second half, so only lines that share a half emit anything.
 """
 
 from __future__ import annotations
@@ -18,14 +22,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blackspot.llm import hashing
 from blackspot.session import checkpoint_dir
 
-#: Words of the shortest line that may match with a changed word.
+#: Words of the shortest line, and letters of the shortest word in it, that may differ by a slip.
+#: In a short title or list entry one letter can make another name.
 LEAST_WORDS = 8
+LEAST_LETTERS = 5
 
 _U = np.uint64
 
@@ -34,12 +41,6 @@ def _hash(value: np.ndarray, length, place=0) -> np.ndarray:
     return hashing.mix(hashing.mix(value + np.asarray(length).astype(_U)) + np.asarray(place, _U)).view(np.int64)
 
 
-def _sums(words: np.ndarray) -> np.ndarray:
-    """Running sums whose differences are hashes of word sequences."""
-    up, _ = hashing.power_tables(len(words))
-    return np.concatenate([np.zeros(1, _U), np.cumsum(words * up[:len(words)])])
-
-
 @dataclass
 class _Lines:
     """Lines with words, all from one batch: line k has ``length[k]`` words from ``words[begin[k]]`` on."""
@@ -81,17 +82,13 @@ def _lines(texts: pa.Array):
 
 
 def _half_keys(lines: _Lines) -> pa.Array:
-    """Hashes of both halves, as compared with lines of the same and the next length."""
+    """Hashes of both halves of each line."""
     long = np.flatnonzero(lines.length >= LEAST_WORDS)
     n = lines.length[long]
-    down = hashing.power_tables(int(n.max(initial=0)) + 1)[1]
-    whole, keys = lines.sums(long, n), []
-    for m in (n, n - 1):
-        tail = n - (m - m // 2)
-        keys += [_hash(lines.sums(long, m // 2), m, 1),
-                 _hash((whole - lines.sums(long, tail)) * down[tail], m, 2)]
-    offsets = np.concatenate([[0], np.cumsum(np.where(lines.length >= LEAST_WORDS, len(keys), 0))])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.stack(keys, axis=1).ravel()))
+    first = lines.sums(long, n // 2)
+    keys = np.stack([_hash(first, n, 1), _hash(lines.sums(long, n) - first, n, 2)], axis=1)
+    offsets = np.concatenate([[0], np.cumsum(np.where(lines.length >= LEAST_WORDS, 2, 0))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.ravel()))
 
 
 def _line_rows(batches):
@@ -102,59 +99,83 @@ def _line_rows(batches):
                  pa.array(lines.hashes()), _half_keys(lines)], ["doc_id", "line_no", "line", "halves"])
 
 
-def _word_rows(batches):
-    """Word hashes of the lines asked for."""
+def _line_texts(batches):
+    """Texts of the lines asked for, lower-cased (A-Z), with one space between words."""
     for batch in batches:
         wanted = np.unique(batch.column("wanted").flatten().to_numpy(zero_copy_only=False))
         for lines in _lines(batch.column("text")):
             line = lines.hashes()
-            picks = np.flatnonzero(np.isin(line, wanted))
-            words = [lines.words[b:b + n].tobytes() for b, n in zip(lines.begin[picks].tolist(),
-                                                                    lines.length[picks].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(line[picks]), pa.array(words, pa.binary())], ["line", "words"])
+            picks, texts, row, own = np.flatnonzero(np.isin(line, wanted)), [], None, []
+            for k in picks.tolist():
+                if lines.row[k] != row:
+                    row = lines.row[k]
+                    own = batch.column("text")[int(row)].as_py().encode().split(b"\n")
+                texts.append(b" ".join(own[lines.number[k]].lower().split()).decode())
+            yield pa.RecordBatch.from_arrays([pa.array(line[picks]), pa.array(texts, pa.string())], ["line", "words"])
+
+
+def _may_slip(words: pa.Array) -> np.ndarray:
+    fit = pc.and_(pc.greater_equal(pc.utf8_length(words), LEAST_LETTERS),
+                  pc.invert(pc.match_substring_regex(words, r"\pN")))
+    return fit.to_numpy(zero_copy_only=False)
+
+
+def _gaps(batches):
+    """Hashes of each line without one word, for all words that may hold a slip."""
+    for batch in batches:
+        for lines in _lines(batch.column("words")):
+            n = np.repeat(lines.length, lines.length)
+            begin = np.repeat(lines.begin, lines.length)
+            at = np.arange(len(lines.words))
+            rest = lines.total[at] - lines.total[begin] + lines.total[begin + n] - lines.total[at + 1]
+            row = pa.array(lines.row)
+            fit = np.flatnonzero(_may_slip(pc.split_pattern(batch.column("words").take(row), " ").flatten()))
+            line = np.repeat(batch.column("line").take(row).to_numpy(), lines.length)
+            place = at - begin
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_hash(rest, n, place + 1)[fit]), pa.array(line[fit]), pa.array(place[fit], pa.int32())],
+                ["gap", "line", "place"])
 
 
-def _variants(batches):
-    """Deletion neighbourhood of each line.
+def _slips(batches):
+    """Deletion neighbourhood of each word left out; its first letter stays.
 
-    ``whole`` is null where all lines of a variant match, else it tells the
-    line itself from those that are one word longer.
+    ``whole`` is null where all words of a variant match, else it tells the
+    word itself from those that are one letter longer.
     """
     for batch in batches:
-        picks, keys, whole = [], [], []
-        for k, packed in enumerate(batch.column("words").to_pylist()):
-            words = np.frombuffer(packed, _U)
-            n, sums = len(words), _sums(words)
-            without = sums[:-1] + (sums[-1] - sums[1:]) * hashing.power_tables(2)[1][1]
-            keys += [_hash(without, n, np.arange(1, n + 1)), _hash(without, n - 1), _hash(sums[-1:], n)]
-            whole += [None] * n + [False] * n + [True]
-            picks.append(np.full(2 * n + 1, k))
-        at = pa.array(np.concatenate([*picks, np.empty(0, np.int64)]).astype(np.int64))
+        picks, gaps, variants, whole = [], [], [], []
+        for k, (text, left_out) in enumerate(zip(batch.column("words").to_pylist(), batch.column("gaps").to_pylist())):
+            words = text.split(" ")
+            for gap in left_out:
+                word = words[gap["place"]]
+                less = [word[:i] + word[i + 1:] for i in range(1, len(word))]
+                own = [f"{i} {w}" for i, w in enumerate(less)] + sorted(set(less)) + [word]
+                variants += own
+                whole += [None] * len(less) + [False] * (len(own) - len(less) - 1) + [True]
+                gaps += [gap["gap"]] * len(own)
+                picks += [k] * len(own)
+        at = pa.array(picks, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([*keys, np.empty(0, np.int64)]).astype(np.int64)), pa.array(whole, pa.bool_()),
+            [pa.array(gaps, pa.int64()), pa.array(variants, pa.string()), pa.array(whole, pa.bool_()),
              *(batch.column(c).take(at) for c in ("doc_id", "line_no", "line"))],
-            ["variant", "whole", "doc_id", "line_no", "line"])
+            ["gap", "variant", "whole", "doc_id", "line_no", "line"])
 
 
-def one_word_apart(x: np.ndarray, y: np.ndarray) -> bool:
-    """Whether the edit distance of two word sequences is at most 1."""
-    if abs(len(x) - len(y)) > 1:
+def one_slip_apart(x: str, y: str) -> bool:
+    """Whether two lines differ by one letter, not the first, of one word."""
+    differ = [(a, b) for a, b in zip(x.split(" "), y.split(" ")) if a != b]
+    if x.count(" ") != y.count(" ") or len(differ) != 1:
         return False
-    short = min(len(x), len(y))
-    differ = np.flatnonzero(x[:short] != y[:short])
-    if not len(differ):
-        return True
-    at = differ[0]
-    if len(x) == len(y):
-        return len(differ) == 1
-    longer, other = (x, y) if len(x) > len(y) else (y, x)
-    return bool((longer[at + 1:] == other[at:]).all())
+    short, long = sorted(differ[0], key=len)
+    same = next((i for i, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
+    return same > 0 and short[same + (len(short) == len(long)):] == long[same + 1:]
 
 
 def _verified(batches):
     for batch in batches:
-        both = [[np.frombuffer(w, _U) for w in batch.column(c).to_pylist()] for c in ("words", "kept_words")]
-        keep = pa.array([one_word_apart(x, y) for x, y in zip(*both)], pa.bool_())
+        keep = pa.array([one_slip_apart(x, y) for x, y in zip(batch.column("words").to_pylist(),
+                                                              batch.column("kept_words").to_pylist())], pa.bool_())
         yield pa.RecordBatch.from_arrays([batch.column("line").filter(keep)], ["line"])
 
 
@@ -177,8 +198,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs doc_id and text.  Lines end at ``\\n``; words are compared
     without case (A-Z) and white space.  The order is that of doc_id and line
     number.  Every later copy of a line goes, and with at least eight words
-    also a line that matches an earlier one up to one word, whether or not
-    that one stays.  Lines without words stay.  Rows with a null doc_id are
+    also a line that differs from an earlier one by a slip, whether or not
+    that one stays: one letter, not the first, of one word with at least five
+    letters and no digit.  Lines without words stay.  Rows with a null doc_id are
     left as they are; rows that repeat an id count as one document.
 
     Returns doc_id, text (null stays null), n_lines and n_dropped.
@@ -195,12 +217,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             .withColumn("least", F.min("line").over(half)).withColumn("most", F.max("line").over(half))
             .filter("least <> most").select("line").distinct().join(first, "line").checkpoint())
     asked = near.groupBy("at.doc_id").agg(F.collect_list("line").alias("wanted"))
-    words = (known.join(asked, "doc_id").mapInArrow(_word_rows, "line long, words binary")
+    words = (known.join(asked, "doc_id").mapInArrow(_line_texts, "line long, words string")
              .dropDuplicates(["line"]).join(near, "line").select("line", "words", "at.*").checkpoint())
 
-    variant = Window.partitionBy("variant")
+    gap = Window.partitionBy("gap")
+    shared = (words.mapInArrow(_gaps, "gap long, line long, place int")
+              .withColumn("least", F.min("line").over(gap)).withColumn("most", F.max("line").over(gap))
+              .filter("least <> most").groupBy("line").agg(F.collect_list(F.struct("gap", "place")).alias("gaps")))
+    variant = Window.partitionBy("gap", "variant")
     place = F.struct("doc_id", "line_no", "line")
-    earliest = (words.mapInArrow(_variants, "variant long, whole boolean, doc_id long, line_no int, line long")
+    earliest = (shared.join(words, "line")
+                .mapInArrow(_slips, "gap long, variant string, whole boolean, doc_id long, line_no int, line long")
                 .withColumn("any", F.min(F.when(F.col("whole").isNull(), place)).over(variant))
                 .withColumn("short", F.min(F.when(F.col("whole"), place)).over(variant))
                 .withColumn("long", F.min(F.when(~F.col("whole"), place)).over(variant))

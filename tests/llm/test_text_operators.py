@@ -92,16 +92,74 @@ def test_exact_copies(docs, rows, empty, capacity):
 
 
 def test_repeated_lines(spark, empty):
-    line = "a b c d e f g h"
+    line = "the river rose by some metres during night"
     docs = spark.createDataFrame(
-        [(1, f"{line}\nshort one\n\n"), (2, f"A b  c d e f g h\nshort two\nnew"), (3, "a b c X e f g h\nb c d e f g h"),
-         (4, f"{line} i\nshort one\n"), (5, None), (6, "a b X c d e f g Y h"), (None, line)], "doc_id long, text string")
-    got = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got == {1: (f"{line}\nshort one\n\n", 0), 2: ("short two\nnew", 1), 3: ("b c d e f g h", 1), 4: ("", 2),
-                   5: (None, 0), 6: ("a b X c d e f g Y h", 0), None: (line, 0)}
+        [(1, f"{line}\nshort one\n\n"), (2, "The river  rose by some metres during night\nshort two\nnew"),
+         (3, f"{line} time\nthe river rose by some metrs during night"), (4, f"{line} time\nshort one\n"), (5, None),
+         (6, "the river fell by some metres during night"), (None, line), (7, "short two\nown"), (7, "short two\nown")],
+        "doc_id long, text string")
+    got = {(r.doc_id, r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {(1, f"{line}\nshort one\n\n", 0), (2, "short two\nnew", 1), (3, f"{line} time", 1), (4, "", 2),
+                   (5, None, 0), (6, "the river fell by some metres during night", 0), (None, line, 0),
+                   (7, "own", 1)}
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_that_say_something_else_stay(spark):
+    lines = ["The river rose by 12345 metres during the night", "The river rose by 12346 metres during the night",
+             "The medicine is safe for children under five years", "The medicine is unsafe for children under five years",
+             "The medicine is not safe for children under five years", "It cost the town one million in a year",
+             "It cost the town one billion in a year", "You can now open the door of the room",
+             "You can not open the door of the room"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == lines
+
+
+def edits(x: str, y: str) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_repeated_lines_match_all_pairs(spark):
+    # Made-up lines of few words over a small alphabet, so that many are a letter or a word apart.
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abé1", (8, 8, 4, 1), k=rng.randrange(3, 8))) for _ in range(12)]
+    bases = [[rng.choice(words) for _ in range(rng.randrange(6, 11))] for _ in range(12)]
+    docs = []
+    for i in range(200):
+        own = []
+        for _ in range(rng.randrange(1, 5)):
+            line = list(rng.choice(bases))
+            for _ in range(rng.randrange(3)):
+                k, w = rng.randrange(len(line)), rng.choice("ab")
+                at = rng.randrange(len(line[k]))
+                line[k] = line[k][:at] + rng.choice(["", w, w + line[k][at]]) + line[k][at + 1:]
+            own.append(rng.choice([" ", "  ", "\t"]).join(line))
+        docs.append((i, "\n".join(own)))
+    seen, want, slips = [], {}, 0
+    for i, text in docs:
+        kept = []
+        for line in text.split("\n"):
+            own = WORD.findall(line)
+            near = False
+            for other in seen:
+                apart = [(a, b) for a, b in zip(own, other) if a != b] if len(own) == len(other) else [()] * 2
+                near |= (len(own) >= 8 and len(apart) == 1 and min(map(len, apart[0])) >= 5 and "1" not in "".join(apart[0])
+                         and apart[0][0][0] == apart[0][1][0] and edits(apart[0][0][1:], apart[0][1][1:]) == 1)
+            slips += near and own not in seen
+            if not near and own not in seen:
+                kept.append(line)
+            seen.append(own)
+        want[i] = "\n".join(kept)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()} == want
+    assert slips > 20
+
+
 def test_mix_reaches_targets(docs, rows, empty):
     got = mixing.balanced_mix(docs, block_rows=10).toPandas().sort_values("doc_id")
     again = mixing.balanced_mix(docs.repartition(3), block_rows=10).toPandas().sort_values("doc_id")
