@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -275,11 +276,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
     empty text.  Pages without a readable host share one group; a host with
     few pages has no template, so only marked parts are left out.
     """
-    checkpoint_dir(pages.sparkSession)
+    base = f"{checkpoint_dir(pages.sparkSession)}/wrappers-{uuid.uuid4().hex}"
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        # Of files Spark knows the size: it sends few wrappers to the pages, and moves pages only for many.
+        table.write.parquet(f"{base}/{name}")
+        return pages.sparkSession.read.parquet(f"{base}/{name}")
+
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#\s]*)", 1)), F.lit(""))
     own = pages.select("page_id", "html", host.alias("host"))
-    seeds = (own.filter("html is not null").groupBy("host")
-             .agg(F.min_by("html", F.struct(F.xxhash64("page_id"), "page_id")).alias("wrapper")).checkpoint())
+    seeds = stored(own.filter("html is not null").groupBy("host")
+                   .agg(F.min_by("html", F.struct(F.xxhash64("page_id"), "page_id")).alias("wrapper")), "seeds")
     agreed = (own.filter("html is not null").select("host", "html").join(seeds, "host")
               .mapInArrow(_agreement, "host string, key binary, nodes array<int>")
               .groupBy("host", "key").agg(F.min("nodes").alias("nodes")).select("host", F.explode("nodes").alias("at"))
@@ -289,7 +296,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
               .groupBy("host").agg(F.collect_set(F.when(F.col("same") >= TEMPLATE_SHARE * F.col("pages"), F.col("node")))
                                    .alias("template")))
     # A host whose pages have no text in common has an empty template and needs no wrapper.
-    wrappers = (seeds.join(agreed, "host")
-                .select("host", F.when(F.size("template") > 0, F.col("wrapper")).alias("wrapper"), "template").checkpoint())
+    wrappers = stored(seeds.join(agreed, "host").select(
+        "host", F.when(F.size("template") > 0, F.col("wrapper")).alias("wrapper"), "template"), "templates")
     return (own.join(wrappers, "host", "left").select("page_id", "html", "wrapper", "template")
             .mapInArrow(_extracted, "page_id long, text string, n_chars long"))

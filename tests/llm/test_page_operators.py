@@ -42,6 +42,17 @@ def test_constant_nodes_become_template(spark):
     assert main_text.main_texts(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_menus_and_notices_with_neutral_names_go(spark):
+    # Made-up host: no tag or class name marks its menu, notice and imprint.
+    page = ("<body><div class=a1><ul><li><a href=/>Start</a><li><a href=/n>News</a></ul></div><div class=a2>We store data"
+            "</div><div class=a3><h1>Title {0}</h1>{1}</div><div class=a2><p>Imprint<p>Contact</div>")
+    rows = [(i, f"http://n.example/{i}", page.format(i, "".join(f"<p>Part {k} of {i}" for k in range(i % 4)))) for i in range(24)]
+    rows += [(100, *rows[5][1:]), (100, *rows[5][1:])]
+    got = [(r.page_id, r.text) for r in main_text.main_texts(spark.createDataFrame(rows, PAGES)).collect()]
+    assert sorted(got) == [(i, " ".join([f"Title {j}", *(f"Part {k} of {j}" for k in range(j % 4))]))
+                           for i, j in [*((i, i) for i in range(24)), (100, 5), (100, 5)]]
+
+
 def test_story_beside_article_cards_stays(spark):
     story = "<div><p>Story {0} is long enough to outweigh the card</div><article>Card {0}</article>"
     rows = [(i, f"http://{host}.example/{i}", f"<body>{top}{story.format(i)}")
