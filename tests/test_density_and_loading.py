@@ -54,3 +54,23 @@ def test_stream_reads_a_folder_of_part_files(spark, tiny_dir, tmp_path):
     key = ["file_id", "line_no"]
     assert got.count() == want.count()
     assert got.select(*key).exceptAll(want.select(*key)).count() == 0
+
+
+def test_cell_nodes_stand_for_the_points(spark):
+    rng = np.random.default_rng(7)
+    xy = rng.normal(0, 0.01, (4000, 2)) + [14.6, 121.0]
+    pts = spark.createDataFrame(xy.tolist(), "latitude double, longitude double")
+    box, n = kde.extent_of(pts)
+    lat, lon, weights = kde.point_nodes(pts, box, 0.008)
+    np.testing.assert_allclose(weights.sum(), n)
+    # From within the crowd to six bandwidths beside it.
+    sites = np.array([[14.6, 121.0], [14.61, 121.02], [14.6, 121.07]])
+    got = ((kde.kernel(sites[:, 0], lat, 0.008) @ weights) * kde.kernel(sites[:, 1], lon, 0.008)).sum(axis=1)
+    d2 = ((sites[:, None] - xy[None]) ** 2).sum(axis=2)
+    np.testing.assert_allclose(got, np.exp(-d2 / (2 * 0.008 ** 2)).sum(axis=1), rtol=1e-9)
+
+
+def test_box_filter_parses_each_coordinate_once(spark, tiny_dir):
+    plan = catalog.bbox_filter(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # One infinity pattern for each parse of a coordinate text.
+    assert plan.count("infinity") == 2
