@@ -61,6 +61,15 @@ def test_neighbor_counts_match_brute_force(spark):
     assert (got == want).all()
 
 
+def test_neighbor_counts_of_a_crowded_cell_come_in_pieces(spark):
+    xy = np.unique(np.random.default_rng(3).normal(0, EPS / 4, (600, 2)).round(5) + [14.6, 121.0], axis=0)
+    pts = spark.createDataFrame([(1, i, float(a), float(b)) for i, (a, b) in enumerate(xy)],
+                                "file_id long, line_no int, latitude double, longitude double")
+    got = db.neighbor_counts(pts, EPS, 5, crowd=50).orderBy("line_no").toPandas()["neighbors"]
+    want = (((xy[:, None] - xy[None]) ** 2).sum(axis=2) <= EPS ** 2).sum(axis=1)
+    np.testing.assert_array_equal(got, want)
+
+
 def test_kde_surface_matches_direct_sum(spark):
     lat, lon = _points(4)
     pts = _frame(spark, lat, lon)
