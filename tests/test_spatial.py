@@ -196,3 +196,16 @@ def test_dbscan_with_a_crowded_junction(spark):
         got = db.label_points(points, db.dbscan(points)).toPandas().sort_values("line_no")["cluster"]
         want = brute.dbscan(xy[:, 0], xy[:, 1], list(range(len(xy))), 0.005, 5)
         assert got.tolist() == want.tolist() and len(set(want)) == clusters
+
+
+def test_dbscan_of_crowded_cells_shuffles_cells_only(spark):
+    """Lines of crowded cells are told apart by their cell, not position by position."""
+    rng = np.random.default_rng(12)
+    lat, lon = 14.6 + rng.uniform(0, 0.02, 3000), 121.0 + rng.uniform(0, 0.02, 3000)
+    # A border point and a lone one, in cells of their own.
+    lat, lon = np.r_[lat, lat.max() + 0.0045, 14.7], np.r_[lon, lon[lat.argmax()], 121.1]
+    labels = db.dbscan(_frame(spark, lat, lon), EPS, 5)
+    assert labels.cells.count() + labels.positions.count() < 200
+    got = db.label_points(_frame(spark, lat, lon), labels).orderBy("line_no").toPandas()["cluster"].tolist()
+    assert got == brute.dbscan(lat, lon, list(range(len(lat))), EPS, 5).tolist()
+    assert got[-2:] == [0, -1]
