@@ -87,3 +87,14 @@ def test_stream_keeps_the_current_points(spark, tiny_dir, tmp_path):
     ingest.keep_current_points(spark, source, files, out, progress)
     again = ingest.current_points(spark, out)
     assert again.count() == want.count() and again.exceptAll(want).isEmpty()
+
+
+def test_current_point_parts_hold_every_batch_once():
+    written = 0
+    for last in range(200):
+        parts = ingest._table_parts(last)
+        held = [b for part in parts for b in range(part - ingest._batches_in(part) + 1, part + 1)]
+        assert sorted(held) == list(range(last + 1)) and len(parts) <= 24
+        written += ingest._batches_in(last)
+    # Writing the whole table with every batch would make it 20,100.
+    assert written <= 3 * 200
