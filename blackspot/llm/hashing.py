@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once; a longer text is hashed on its own, whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15

@@ -7,11 +7,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from blackspot.llm import bpe, exact_dedup, language, line_dedup, mixing, shingle_join, toxicity
+from blackspot.llm import bpe, exact_dedup, hashing, language, line_dedup, mixing, shingle_join, toxicity
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 DOCS = "doc_id long, text string, lang string, source string, token string"
@@ -264,3 +266,13 @@ def test_toxicity_of_short_words_and_swapped_letters():
     lexicon = toxicity.Lexicon({"grumbold": False, "snorkel": True, "zug": False})
     assert [lexicon.edits(w) for w in ("zug", "zgu", "zugs", "rgumbold", "grubmold", "grumbodl", "grubmodl", "snokrels")] \
         == [0, None, None, 1, 1, 1, None, 1]
+
+
+def test_hashing_many_texts_holds_little_memory():
+    texts = pa.array([f"made up text {i} " * 100 for i in range(2_000)])  # about 4 MB
+    tracemalloc.start()
+    try:
+        assert sum(len(own) > 0 for own in hashing.shingle_sets(texts, 5)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 16_000_000
+    finally:
+        tracemalloc.stop()
