@@ -74,3 +74,15 @@ def test_box_filter_parses_each_coordinate_once(spark, tiny_dir):
     plan = catalog.bbox_filter(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     # One infinity pattern for each parse of a coordinate text.
     assert plan.count("infinity") == 2
+
+
+def test_grid_sums_reach_far_without_subnormal_numbers():
+    rng = np.random.default_rng(5)
+    grid = np.linspace(0.0, 0.6, 90)
+    lat, lon = rng.uniform(0.0, 0.6, (2, 1500))
+    kernel = kde.lifted_kernel(grid, lat, 0.008)
+    assert kernel.min() >= np.finfo(float).tiny
+    want = np.exp(-((grid[:, None, None] - lat) ** 2 + (grid[:, None] - lon) ** 2) / (2 * 0.008 ** 2)).sum(axis=2)
+    np.testing.assert_allclose(kde.grid_sums(grid, grid, lat, lon, 0.008), want, rtol=1e-11, atol=1e-300)
+    # A single point leaves the far end of the grid at 0.
+    assert kde.grid_sums(grid, grid, np.zeros(1), np.zeros(1), 0.008)[-1, -1] == 0.0
