@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blackspot.operators.kde import NODES, TWO_PI, cell_nodes, grid_frame, node_weights
+from blackspot.operators.kde import NODES, TWO_PI, cell_nodes, grid_frame, grid_sums, node_weights
 from blackspot.session import checkpoint_dir
 
 
@@ -23,8 +23,6 @@ def _sums_of_earlier_years(points: DataFrame, lat: np.ndarray, lon: np.ndarray,
 
     A task holds the sums of one year at a time.
     """
-    inv = 1.0 / (2.0 * h * h)
-
     def bands(year: int, total: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"year": year, "band": np.arange(len(lat) // rows),
                              "sums": [part.tobytes() for part in total.reshape(-1, rows * len(lon))]})
@@ -37,9 +35,7 @@ def _sums_of_earlier_years(points: DataFrame, lat: np.ndarray, lon: np.ndarray,
                     if year is not None:
                         yield bands(year, total)
                     year, total = own_year, np.zeros((len(lat), len(lon)))
-                a = np.exp(-np.square(lat[:, None] - own["latitude"].to_numpy()) * inv)
-                b = np.exp(-np.square(lon[:, None] - own["longitude"].to_numpy()) * inv)
-                total += a @ b.T
+                total += grid_sums(lat, lon, own["latitude"].to_numpy(), own["longitude"].to_numpy(), h)
         if year is not None:
             yield bands(year, total)
 
