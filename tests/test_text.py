@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from blackspot.functions import text
 from blackspot.functions.text import (normalize_severity, parse_coordinate,
                                       parse_date, parse_year, year_from_file_name)
 
@@ -31,6 +32,12 @@ def test_parse_coordinate(spark):
     assert inf[0] == math.inf and inf[1] == -math.inf
 
 
+def test_number_with_a_unit_is_read_without_the_general_parser(spark, monkeypatch):
+    monkeypatch.setattr(text, "FLOAT_LITERAL", "^never$")
+    cases = {"14.6°N": 14.6, "\t121.05 E\n": 121.05, "° 14.5": 14.5, "1_4.6": None, "14.6 5": None, "14.6N\u2028": None}
+    assert _eval(spark, parse_coordinate, list(cases)) == list(cases.values())
+
+
 def test_parse_year(spark):
     got = _eval(spark, parse_year, ["2019", " 2019", "2019.0", "20x9", None, "2019.5"])
     assert got[:5] == [2019, 2019, 2019, None, None]
@@ -52,6 +59,12 @@ def test_normalize_severity(spark):
     assert got[4] == "Property Damage Only"
 
 
+def test_single_word_severity_is_not_trimmed(spark, monkeypatch):
+    monkeypatch.setattr(text, "clean_text", lambda c: F.lit("trimmed"))
+    got = _eval(spark, normalize_severity, ["mINOR", "Major\n", " fatal", None])
+    assert got == ["Minor", "Trimmed", "Trimmed", "Trimmed"]
+
+
 def test_year_from_file_name(spark):
     got = _eval(spark, year_from_file_name, ["crashes_2019.csv", "incidents-2016-part3.csv",
                                              "backfill_batch12.csv", "export_2021_for_2019.csv"])
