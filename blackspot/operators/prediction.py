@@ -13,31 +13,72 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blackspot.operators.kde import NODES, TWO_PI, cell_nodes, grid_frame, grid_sums, node_weights
+from blackspot.operators.kde import (LIFT, NODES, POINT_NODES, TWO_PI, cell_nodes, grid_frame, grid_sums, lifted_kernel,
+                                     node_weights, share_out)
 from blackspot.session import checkpoint_dir
 
 
-def _sums_of_earlier_years(points: DataFrame, lat: np.ndarray, lon: np.ndarray, h: float, rows: int) -> DataFrame:
+class _PointSums:
+    """Kernel sums at ``lat`` × ``lon`` of points that are added one by one."""
+
+    def __init__(self, lat: np.ndarray, lon: np.ndarray, h: float):
+        self.lat, self.lon, self.h = lat, lon, h
+        self.total = np.zeros((len(lat), len(lon)))
+
+    def add(self, latitude: np.ndarray, longitude: np.ndarray) -> None:
+        self.total += grid_sums(self.lat, self.lon, latitude, longitude, self.h)
+
+    def sums(self) -> np.ndarray:
+        return self.total
+
+
+class _NodeSums(_PointSums):
+    """The same through the nodes of the points' cells within ``box``.
+
+    Adding a point takes the same work however large the lattice is.
+    """
+
+    def __init__(self, lat: np.ndarray, lon: np.ndarray, h: float, box: tuple[float, float, float, float]):
+        self.lat, self.lon, self.h, self.box = lat, lon, h, box
+        self.nodes = [cell_nodes(*ends, h, POINT_NODES) for ends in (box[:2], box[2:])]
+        self.shares = np.zeros((len(self.nodes[0]), len(self.nodes[1]), POINT_NODES, POINT_NODES))
+
+    def add(self, latitude: np.ndarray, longitude: np.ndarray) -> None:
+        share_out(self.shares, latitude, longitude, self.box, self.h)
+
+    def sums(self) -> np.ndarray:
+        from_lat, from_lon = (nodes.ravel() for nodes in self.nodes)
+        weights = self.shares.transpose(0, 2, 1, 3).reshape(len(from_lat), len(from_lon))
+        return (lifted_kernel(self.lat, from_lat, self.h) @ weights
+                @ lifted_kernel(self.lon, from_lon, self.h).T) * np.exp(-2.0 * LIFT)
+
+
+def _sums_of_earlier_years(points: DataFrame, lat: np.ndarray, lon: np.ndarray, h: float, rows: int,
+                           box: tuple[float, float, float, float] | None = None) -> DataFrame:
     """(year, band, sums): kernel sums of all earlier years' points at the lattice
     ``lat`` × ``lon``, for every year but the first; a band has ``rows`` latitudes.
 
+    With the points' extent as ``box`` they count through the nodes of their cells.
     A task holds the sums of one year at a time.
     """
+    def start() -> _PointSums:
+        return _PointSums(lat, lon, h) if box is None else _NodeSums(lat, lon, h, box)
+
     def bands(year: int, total: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"year": year, "band": np.arange(len(lat) // rows),
                              "sums": [part.tobytes() for part in total.reshape(-1, rows * len(lon))]})
 
     def by_year(batches):
-        year, total = None, np.zeros((len(lat), len(lon)))
+        year, held = None, start()
         for pdf in batches:
             for own_year, own in pdf.groupby("year"):
                 if own_year != year:
                     if year is not None:
-                        yield bands(year, total)
-                    year, total = own_year, np.zeros((len(lat), len(lon)))
-                total += grid_sums(lat, lon, own["latitude"].to_numpy(), own["longitude"].to_numpy(), h)
+                        yield bands(year, held.sums())
+                    year, held = own_year, start()
+                held.add(own["latitude"].to_numpy(), own["longitude"].to_numpy())
         if year is not None:
-            yield bands(year, total)
+            yield bands(year, held.sums())
 
     def added(pdf: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(part) for part in pdf["sums"])
@@ -92,7 +133,7 @@ def hit_rate_next_year(points: DataFrame, h: float = 0.008, top_percentile: floa
     limits = surface.groupBy("year").agg(F.percentile("s", F.lit(1.0 - top_percentile / 100.0)).alias("least"))
 
     nodes = [cell_nodes(ends[k], ends[k + 1], h).ravel() for k in (0, 2)]
-    cells = (_sums_of_earlier_years(dated, *nodes, h, NODES)
+    cells = (_sums_of_earlier_years(dated, *nodes, h, NODES, tuple(ends))
              .mapInPandas(_by_cell, "year int, i long, j long, nodes binary"))
     # Coincident points count once, so a cell's list is bounded by the coordinates' precision.
     lists = (dated.groupBy("year", "latitude", "longitude").agg(F.count(F.lit(1)).alias("w"))

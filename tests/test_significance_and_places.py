@@ -103,3 +103,15 @@ def test_nearest_sites_match_all_distances(spark):
                               "site_id long, site_name string, latitude double, longitude double"), "place").collect()
     d = np.hypot(*(places[:, None] - sites[None]).transpose(2, 0, 1))
     assert {r.place: r.site_id for r in got} == dict(enumerate(d.argmin(axis=1))) and len(got) == len(places)
+
+
+def test_sums_through_nodes_match_those_of_single_points():
+    rng = np.random.default_rng(8)
+    lat, lon = rng.uniform(14.4, 14.5, (2, 3000))
+    box = (lat.min(), lat.max(), lon.min(), lon.max())
+    places = [prediction.cell_nodes(*ends, 0.008).ravel() for ends in (box[:2], box[2:])]
+    single, shared = prediction._PointSums(*places, 0.008), prediction._NodeSums(*places, 0.008, box)
+    for held in (single, shared):
+        held.add(lat[:1000], lon[:1000])
+        held.add(lat[1000:], lon[1000:])
+    np.testing.assert_allclose(shared.sums(), single.sums(), rtol=1e-9)
